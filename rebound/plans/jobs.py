@@ -13,10 +13,13 @@ and "by vessel" use the fleet presets over many small series.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebound.config import FLEET, SERIES, TOTAL
+from rebound.functions.columns import utc_date
 from rebound.operators import activity as act
 from rebound.operators import effort as eff
 from rebound.operators import landings as land
@@ -25,6 +28,7 @@ from rebound.operators import panel as pnl
 from rebound.operators import recovery as rec
 from rebound.operators import reports as rep
 from rebound.operators import vessels as ves
+from rebound.plans.merge import merge_arrivals, read_vessel_days
 from rebound.plans.study import Study, run_study
 from rebound.session import work_folder
 from rebound.sources import stages
@@ -57,6 +61,24 @@ def moving_pings(spark: SparkSession, root: str) -> DataFrame:
     return _study(spark, root).moving
 
 
+def daily_activity_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Vessel-day table kept current by merging arrival batches into it, oldest first.
+
+    Catches up from an empty table one arrival year at a time (each call folds in every
+    pending daily batch up to the end of that year), then returns the stored table.
+    """
+    pings = _study(spark, root).pings
+    table = f"{work_folder(spark, 'daily_activity_merge')}/vessel_days"
+    span = pings.agg(
+        F.min(F.year(utc_date("received_at"))).alias("first"), F.max(F.year(utc_date("received_at"))).alias("last")
+    ).first()
+    if span["first"] is not None:
+        for year in range(span["first"], span["last"] + 1):
+            merge_arrivals(spark, pings, table, until=dt.date(year, 12, 31))
+    merge_arrivals(spark, pings, table)
+    return read_vessel_days(spark, table)
+
+
 def tracked_vessels(spark: SparkSession, root: str) -> DataFrame:
     """Sorted distinct keys of vessels with tracked activity, with their position."""
     return act.tracked_vessels(_study(spark, root).activity)
@@ -422,6 +444,6 @@ def recovery_study_run(spark: SparkSession, root: str) -> DataFrame:
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "FLEET", "SERIES", "TOTAL", "GROUP", "STATE", "VESSEL",
-    "Study", "run_study", "work_folder", "stages", "act", "eff", "land", "mdl", "pnl", "rec", "rep", "ves",
+    "Study", "run_study", "work_folder", "merge_arrivals", "read_vessel_days", "dt", "utc_date", "stages", "act", "eff", "land", "mdl", "pnl", "rec", "rep", "ves",
     "annotations",
 }]

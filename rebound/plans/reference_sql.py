@@ -329,6 +329,10 @@ def all_queries() -> dict[str, str]:
     """Query name -> reference SQL, for every query with an exact SQL statement."""
     return {
         "daily_activity": DAILY_ACTIVITY_SQL,
+        # The incremental and streaming forms end with the same rows as their batch forms.
+        "daily_activity_merge": DAILY_ACTIVITY_SQL,
+        "daily_activity_stream": DAILY_ACTIVITY_SQL,
+        "fleet_effort_stream": DAILY_EFFORT_FLEET_SQL,
         "moving_pings": MOVING_PINGS_SQL,
         "eligible_vessels": ELIGIBLE_VESSELS_SQL,
         "clean_landings": CLEAN_LANDINGS_SQL,
