@@ -114,29 +114,50 @@ def _model_schema(by_fields: list[T.StructField]) -> T.StructType:
 
 def _fitter(key_names: list[str], tol: float):
     arm_rank = {a: i for i, a in enumerate(ARM_LEVELS)}
-
-    def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.assign(_arm=pdf["lockdown"].map(arm_rank)).sort_values(["_arm", "event"], kind="mergesort")
-        x = np.vstack([np.asarray(v, dtype=float) for v in pdf["x"].to_numpy()])
-        y = pdf["kwh"].to_numpy(dtype=float)
-        res = ols.fit_series(x, y, pdf["_arm"].to_numpy(), pdf["event"].to_numpy(), tol)
-        row = {k: pdf[k].iloc[0] for k in key_names}
-        row.update(
-            status=res["status"], nobs=res["nobs"], p=res["p"], rss=res["rss"], tss=res["tss"],
-            n_times=res["n_times"], lag=res["lag"], kept=res["kept"], beta=res["beta"], vcov=res["vcov"],
-        )
-        return pd.DataFrame([row])
-
-    return fit_group
+    fields = ("status", "nobs", "p", "rss", "tss", "n_times", "lag", "kept", "beta", "vcov")
+
+    def fit_side(pdf: pd.DataFrame) -> pd.DataFrame:
+        """All candidate models of one side of one series."""
+        out = {k: [] for k in (*key_names, "knots", *fields)}
+        first = {k: pdf[k].iloc[0] for k in key_names}
+        arm_all = pdf["lockdown"].map(arm_rank).to_numpy()
+        event_all = pdf["event"].to_numpy()
+        knots_all = pdf["knots"].to_numpy()
+        x_all = pdf["x"].to_numpy()
+        y_all = pdf["kwh"].to_numpy(dtype=float)
+        for k in np.unique(knots_all):
+            rows = np.flatnonzero(knots_all == k)
+            order = rows[np.lexsort((event_all[rows], arm_all[rows]))]  # fixed order: reproducible sums
+            res = ols.fit_series(np.vstack(x_all[order]), y_all[order], arm_all[order], event_all[order], tol)
+            for name in key_names:
+                out[name].append(first[name])
+            out["knots"].append(int(k))
+            for name in fields:
+                out[name].append(res[name])
+        return pd.DataFrame(out)
+
+    return fit_side
 
 
 def fit_models(design: DataFrame, by: Sequence[str] = (), config: StudyConfig = TOTAL) -> DataFrame:
     """One model row per ``(*by, prepost, knots)``: least squares of ``kwh`` on the design
-    over rows with non-null ``kwh``, with kept columns, coefficients and HAC covariance."""
-    keys = [*by, "prepost", "knots"]
+    over rows with non-null ``kwh``, with kept columns, coefficients and HAC covariance.
+
+    One Python call fits every candidate of a side. The rows are hash-partitioned by side
+    into an explicit number of partitions (at least the cluster's cores), so the fits spread
+    over every core even when the design table is small in bytes and adaptive execution would
+    otherwise pack it into a single task.
+    """
+    side = [*by, "prepost"]
     by_fields = [design.schema[c] for c in by]
-    used = design.where(F.col("kwh").isNotNull()).select(*keys, "event", "lockdown", "kwh", "x")
-    return used.groupBy(*keys).applyInPandas(_fitter(keys, config.collinearity_tol), _model_schema(by_fields))
+    spark = design.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    used = design.where(F.col("kwh").isNotNull()).select(*side, "knots", "event", "lockdown", "kwh", "x")
+    return (
+        used.repartition(parts, *side)
+        .groupBy(*side)
+        .applyInPandas(_fitter(side, config.collinearity_tol), _model_schema(by_fields))
+    )
 
 
 def model_statistics(models: DataFrame, config: StudyConfig = TOTAL) -> DataFrame:

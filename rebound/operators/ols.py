@@ -15,24 +15,28 @@ import numpy as np
 def kept_columns(x: np.ndarray, tol: float) -> list[int]:
     """Indices of columns that are not linear combinations of the columns kept before them.
 
-    Each column is projected off the orthonormal basis of the kept columns (Gram-Schmidt,
-    applied twice for stability); it is kept when what remains is at least ``tol`` times
-    its own norm. An all-zero column is always dropped.
+    Each column is projected off the orthonormal basis of the kept columns (classical
+    Gram-Schmidt applied twice, which is as accurate as the modified form); it is kept when
+    what remains is more than ``tol`` times its own norm. An all-zero column is dropped.
     """
+    n, p = x.shape
     norms = np.linalg.norm(x, axis=0)
-    basis: list[np.ndarray] = []
+    q = np.empty((n, p))
+    k = 0
     kept = []
-    for j in range(x.shape[1]):
+    for j in range(p):
         if norms[j] == 0.0:
             continue
-        v = x[:, j].astype(float).copy()
-        for _ in range(2):
-            for q in basis:
-                v -= (q @ v) * q
+        v = x[:, j].astype(float)
+        if k:
+            basis = q[:, :k]
+            v = v - basis @ (basis.T @ v)
+            v = v - basis @ (basis.T @ v)
         r = np.linalg.norm(v)
         if r > tol * norms[j]:
+            q[:, k] = v / r
+            k += 1
             kept.append(j)
-            basis.append(v / r)
     return kept
 
 
