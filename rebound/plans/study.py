@@ -1,7 +1,8 @@
 """A recovery study over one set of inputs, and its staged end-to-end run.
 
-``Study`` wires the operators together lazily: every attribute is a DataFrame plan, nothing
-runs until a result is written or collected. ``run_study`` executes the stages in order,
+``Study`` wires the operators together: every attribute is a DataFrame plan, and only the
+tables that feed several later steps are written once when first used. ``run_study`` executes
+the stages in order,
 writes each one as a stage table that readers only see complete, and on a rerun resumes at
 the first stage that has no complete version.
 """
@@ -22,18 +23,33 @@ from rebound.operators import models as mdl
 from rebound.operators import panel as pnl
 from rebound.operators import recovery as rec
 from rebound.operators import vessels as ves
+from rebound.session import cut_lineage
 from rebound.sources import stages
 from rebound.sources.tables import read_inputs
 
 
 class Study:
-    """Lazy plans of one study over ``pings``, ``registry`` and ``raw_landings``."""
+    """Plans of one study over ``pings``, ``registry`` and ``raw_landings``.
 
-    def __init__(self, pings: DataFrame, registry: DataFrame, raw_landings: DataFrame, config: StudyConfig = TOTAL):
+    The vessel-day table, the landings and the classified vessels each feed several later
+    steps, so with ``materialize=True`` each is written once to the checkpoint folder when
+    first used (see ``cut_lineage``); the reports are then scanned once per study, not once
+    per consumer. Everything else stays a lazy plan.
+    """
+
+    def __init__(
+        self,
+        pings: DataFrame,
+        registry: DataFrame,
+        raw_landings: DataFrame,
+        config: StudyConfig = TOTAL,
+        materialize: bool = True,
+    ):
         self.pings = pings
         self.registry = registry
         self.raw_landings = raw_landings
         self.config = config
+        self._keep = cut_lineage if materialize else (lambda df: df)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str, config: StudyConfig = TOTAL) -> "Study":
@@ -45,7 +61,7 @@ class Study:
 
     @cached_property
     def activity(self) -> DataFrame:
-        return act.daily_activity(self.pings, self.config)
+        return self._keep(act.daily_activity(self.pings, self.config))
 
     @cached_property
     def eligible(self) -> DataFrame:
@@ -53,7 +69,7 @@ class Study:
 
     @cached_property
     def landings(self) -> DataFrame:
-        return land.clean_landings(self.raw_landings, self.activity, self.config)
+        return self._keep(land.clean_landings(self.raw_landings, self.activity, self.config))
 
     @cached_property
     def resolved(self) -> DataFrame:
@@ -61,7 +77,7 @@ class Study:
 
     @cached_property
     def vessels(self) -> DataFrame:
-        return ves.classify_vessels(self.eligible, self.landings, self.config)
+        return self._keep(ves.classify_vessels(self.eligible, self.landings, self.config))
 
     @cached_property
     def joined(self) -> DataFrame:

@@ -47,11 +47,16 @@ def work_folder(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a small intermediate table in the checkpoint folder when one is set.
+    """Write an intermediate table once to the shared checkpoint folder and read it back.
 
-    Used where a compact table (a panel, a model table) feeds several later steps, so that
-    the expensive plan below it runs once and a lost executor does not replay it.
+    Used where a table feeds several later steps (the vessel-day table, the classified
+    vessels, a panel, a model table): the plan below it runs once, a lost executor does not
+    replay it, and later readers still get Parquet column pruning and filter pushdown. With no
+    checkpoint folder configured the plan is returned unchanged and simply recomputed.
     """
-    if checkpoint_root(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df
+    root = checkpoint_root(df.sparkSession)
+    if not root:
+        return df
+    path = f"{root.rstrip('/')}/rebound/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
