@@ -126,3 +126,20 @@ def nan_to_null(c: str | Column) -> Column:
     """Turn NaN into null so that comparisons such as ``fit >= 0`` stay false."""
     x = col_(c)
     return F.when(F.isnan(x), F.lit(None).cast("double")).otherwise(x)
+
+
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` treating two nulls as equal, keeping one copy of each key column.
+
+    Series keys such as a vessel's state or home port may be null, and a null-keyed series is
+    a series like any other. ``<=>`` conditions still plan as equi-join keys, so Spark keeps
+    its hash and sort-merge strategies.
+    """
+    keys = list(keys)
+    renamed = right.select(
+        *[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)],
+        *[c for c in right.columns if c not in keys],
+    )
+    cond = [left[k].eqNullSafe(renamed[f"_key_{i}"]) for i, k in enumerate(keys)]
+    joined = left.join(renamed, cond, how)
+    return joined.drop(*[f"_key_{i}" for i in range(len(keys))])

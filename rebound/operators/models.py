@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rebound.config import ARM_LEVELS, StudyConfig, TOTAL
-from rebound.functions.columns import level_order, nan_to_null
+from rebound.functions.columns import join_on_keys, level_order, nan_to_null
 from rebound.functions.splines import basis_expr, knots_expr
 from rebound.operators import ols
 from rebound.session import cut_lineage
@@ -69,7 +69,7 @@ def knots_long(knots: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def spline_basis(panel: DataFrame, knots: DataFrame, by: Sequence[str] = (), config: StudyConfig = TOTAL) -> DataFrame:
     """Every fitted-side panel row crossed with the candidates of its side, with its basis."""
     rows = side_rows(panel, config)
-    return rows.join(knots, [*by, "prepost"], "inner").withColumn(
+    return join_on_keys(rows, knots, [*by, "prepost"]).withColumn(
         "basis", basis_expr(F.col("event"), F.col("knot_values"))
     )
 
@@ -227,7 +227,7 @@ def predict(design: DataFrame, models: DataFrame, by: Sequence[str] = ()) -> Dat
     """In-sample fit ``x.beta`` and its standard error ``sqrt(x'Vx)`` for every design row of
     a chosen model, including rows left out of the fit because their ``kwh`` is null."""
     chosen = models.select(*by, "prepost", "knots", "kept", "beta", "vcov")
-    joined = design.join(chosen, [*by, "prepost", "knots"], "inner")
+    joined = join_on_keys(design, chosen, [*by, "prepost", "knots"])
     xk = F.transform(F.col("kept"), lambda i: F.col("x")[i])
     fit = _dot(xk, F.col("beta"))
     vx = F.transform(F.col("vcov"), lambda row: _dot(row, xk))

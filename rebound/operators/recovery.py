@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rebound.config import StudyConfig, TOTAL
-from rebound.functions.columns import cap_day, series_key
+from rebound.functions.columns import cap_day, join_on_keys, series_key
 
 RECOVERY_COLUMNS = ("return_date", "duration", "missing_effort", "mean_missing")
 
@@ -71,7 +71,7 @@ def _attach(df: DataFrame, metrics: DataFrame, by: Sequence[str], cols: Sequence
     """Add metric columns to every row: a left join by key, or scalar subqueries when the
     metrics are a single global row."""
     if by:
-        return df.join(metrics.select(*by, *cols), list(by), "left")
+        return join_on_keys(df, metrics.select(*by, *cols), by, "left")
     return df.withColumns({c: metrics.select(c).scalar() for c in cols})
 
 
