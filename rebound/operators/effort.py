@@ -19,13 +19,16 @@ from rebound.config import StudyConfig, TOTAL
 EFFORT_COLUMNS = ("date", "yday", "year", "month", "n_vessels", "hours", "kwh", "norm_hours", "norm_kwh")
 
 
-def vessel_day_effort(activity: DataFrame, vessels: DataFrame) -> DataFrame:
+def vessel_day_effort(activity: DataFrame, vessels: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Vessel-days joined to every classified row of their vessel (fan-out kept).
 
-    ``kwh_vessel`` is the vessel-day's energy, hours times engine power in kW.
+    ``kwh_vessel`` is the vessel-day's energy, hours times engine power in kW. ``extra``
+    names further classified-vessel columns to carry (such as ``vessel_home_port``), appended
+    after the standard ones.
     """
+    extra = [c for c in extra if c not in ("species_group", "state", "engine_power_kw")]
     return activity.join(
-        vessels.select("vessel_rnpa", "species_group", "state", "engine_power_kw"), "vessel_rnpa", "inner"
+        vessels.select("vessel_rnpa", "species_group", "state", "engine_power_kw", *extra), "vessel_rnpa", "inner"
     ).select(
         "date",
         "vessel_rnpa",
@@ -36,6 +39,7 @@ def vessel_day_effort(activity: DataFrame, vessels: DataFrame) -> DataFrame:
         "state",
         "engine_power_kw",
         (F.col("hours") * F.col("engine_power_kw")).alias("kwh_vessel"),
+        *extra,
     )
 
 
@@ -104,3 +108,44 @@ def monthly_effort(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return daily.groupBy(*by, "year", "month").agg(
         F.sum("hours").alias("hours"), F.sum("kwh").alias("kwh"), F.count(F.lit(1)).alias("active_days")
     )
+
+
+def vessel_year_effort_change(activity: DataFrame, config: StudyConfig = TOTAL) -> DataFrame:
+    """Per vessel, season hours in the shock year against the mean of its control years.
+
+    Both sides count only days inside the season window. A control year counts for a vessel
+    when the vessel has any activity in that year (inside or outside the season), so vessels
+    that joined the fleet late are compared with the years they fished, and a year fished
+    only outside the season counts as zero season hours. ``ratio`` is null when the control
+    mean is zero or there is no control year. Vessels without a key are left out.
+
+    One shuffle keyed by vessel: the year sets are bounded by the study years, and the sums
+    are combined map-side, so a vessel with many days costs no more than one with few.
+    """
+    lo, hi = config.years
+    treated = config.treated_year
+    in_season = F.col("yday").between(*config.season)
+    control = (F.col("year") != treated) & F.col("year").between(lo, hi)
+    season_hours = F.coalesce(F.col("hours"), F.lit(0.0))
+    per_vessel = (
+        activity.where(F.col("vessel_rnpa").isNotNull() & F.col("year").between(lo, hi))
+        .groupBy("vessel_rnpa")
+        .agg(
+            F.coalesce(F.sum(F.when((F.col("year") == treated) & in_season, season_hours)), F.lit(0.0)).alias(
+                "shock_hours"
+            ),
+            F.coalesce(F.sum(F.when(control & in_season, season_hours)), F.lit(0.0)).alias("control_hours"),
+            F.size(F.collect_set(F.when(control, F.col("year")))).alias("control_years"),
+            F.max((F.col("year") == treated).cast("int")).cast("boolean").alias("active_in_shock_year"),
+        )
+    )
+    mean = F.try_divide(F.col("control_hours"), F.col("control_years").cast("double"))
+    return per_vessel.select(
+        "vessel_rnpa",
+        "control_years",
+        mean.alias("control_mean_hours"),
+        "shock_hours",
+        "active_in_shock_year",
+        (F.col("shock_hours") - mean).alias("change_hours"),
+        F.when(mean > 0, F.col("shock_hours") / mean).alias("ratio"),
+    )

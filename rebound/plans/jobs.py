@@ -35,6 +35,7 @@ from rebound.sources import stages
 
 GROUP = ("species_group",)
 STATE = ("state",)
+PORT = ("vessel_home_port",)
 VESSEL = ("vessel_rnpa",)
 
 
@@ -244,6 +245,16 @@ def daily_effort_by_state(spark: SparkSession, root: str) -> DataFrame:
     return _study(spark, root).daily_effort(STATE)
 
 
+def daily_effort_by_home_port(spark: SparkSession, root: str) -> DataFrame:
+    """Daily hours and effort per registered home port of the classified vessels."""
+    return _study(spark, root).daily_effort(PORT)
+
+
+def vessel_year_effort_change(spark: SparkSession, root: str) -> DataFrame:
+    """Per tracked vessel, shock-year season hours against its control-year mean."""
+    return eff.vessel_year_effort_change(_study(spark, root).activity, TOTAL)
+
+
 def monthly_effort_fleet(spark: SparkSession, root: str) -> DataFrame:
     """Monthly hours and effort per species group."""
     return eff.monthly_effort(_study(spark, root).daily_effort(GROUP), GROUP)
@@ -412,6 +423,11 @@ def recovery_observed_by_vessel(spark: SparkSession, root: str) -> DataFrame:
     return rec.recovery_observed(_study(spark, root).panel(VESSEL, SERIES), VESSEL, SERIES)
 
 
+def recovery_observed_by_home_port(spark: SparkSession, root: str) -> DataFrame:
+    """Model-free recovery metrics per home port (many small series, fleet presets)."""
+    return rec.recovery_observed(_study(spark, root).panel(PORT, SERIES), PORT, SERIES)
+
+
 def deficit_region_total(spark: SparkSession, root: str) -> DataFrame:
     """Difference-curve rows from the shock to the return day, pooled."""
     fitted = _study(spark, root).fits((), TOTAL).fitted
@@ -443,7 +459,7 @@ def recovery_study_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "F", "FLEET", "SERIES", "TOTAL", "GROUP", "STATE", "VESSEL",
+    "DataFrame", "SparkSession", "F", "FLEET", "SERIES", "TOTAL", "GROUP", "STATE", "PORT", "VESSEL",
     "Study", "run_study", "work_folder", "merge_arrivals", "read_vessel_days", "dt", "utc_date", "stages", "act", "eff", "land", "mdl", "pnl", "rec", "rep", "ves",
     "annotations",
 }]

@@ -20,6 +20,7 @@ _SPECIES_CASE = (
 _FLAGS = ", ".join(PERMIT_FLAGS)
 _TOT = " + ".join(PERMIT_FLAGS)
 _SHOCK = TOTAL.shock_yday
+_SEASON = f"yday BETWEEN {TOTAL.season[0]} AND {TOTAL.season[1]}"
 _LO, _HI = TOTAL.years
 
 # Inputs to the vessel-day table, eligible registry rows, landings and classification.
@@ -81,7 +82,8 @@ vessels AS (
   FROM resolved_tot r LEFT JOIN dominant d ON r.vessel_rnpa = d.vessel_rnpa WHERE r.tot > 1
 ),
 joined AS (
-  SELECT a.date, a.vessel_rnpa, a.year, a.yday, a.month, a.hours, v.species_group, v.state, v.engine_power_kw
+  SELECT a.date, a.vessel_rnpa, a.year, a.yday, a.month, a.hours, v.species_group, v.state, v.engine_power_kw,
+         v.vessel_home_port
   FROM activity a JOIN vessels v ON a.vessel_rnpa = v.vessel_rnpa
 ),
 ycount AS (SELECT year, COUNT(DISTINCT vessel_rnpa) AS n_vessels FROM joined GROUP BY year)
@@ -321,6 +323,23 @@ RECOVERY_OBSERVED_TOTAL_SQL = _observed_recovery_sql(None, None, TOTAL.return_af
 RECOVERY_OBSERVED_FLEET_SQL = _observed_recovery_sql("species_group", 0.0, None, FLEET.donut[1] + 1)
 RECOVERY_OBSERVED_BY_STATE_SQL = _observed_recovery_sql("state", 0.0, None, FLEET.donut[1] + 1)
 RECOVERY_OBSERVED_BY_VESSEL_SQL = _observed_recovery_sql("vessel_rnpa", 0.0, None, FLEET.donut[1] + 1)
+RECOVERY_OBSERVED_BY_HOME_PORT_SQL = _observed_recovery_sql("vessel_home_port", 0.0, None, FLEET.donut[1] + 1)
+DAILY_EFFORT_BY_HOME_PORT_SQL = _daily_effort_sql("vessel_home_port", False)
+VESSEL_YEAR_EFFORT_CHANGE_SQL = _with() + f"""
+SELECT vessel_rnpa, control_years, control_mean_hours, shock_hours, active_in_shock_year,
+       shock_hours - control_mean_hours AS change_hours,
+       CASE WHEN control_mean_hours > 0 THEN shock_hours / control_mean_hours END AS ratio
+FROM (
+  SELECT vessel_rnpa,
+         CAST(COUNT(DISTINCT CASE WHEN year <> {TOTAL.treated_year} THEN year END) AS INT) AS control_years,
+         COALESCE(SUM(CASE WHEN year <> {TOTAL.treated_year} AND {_SEASON} THEN COALESCE(hours, 0) END), 0)
+           / NULLIF(COUNT(DISTINCT CASE WHEN year <> {TOTAL.treated_year} THEN year END), 0) AS control_mean_hours,
+         COALESCE(SUM(CASE WHEN year = {TOTAL.treated_year} AND {_SEASON} THEN COALESCE(hours, 0) END), 0) AS shock_hours,
+         BOOL_OR(year = {TOTAL.treated_year}) AS active_in_shock_year
+  FROM activity
+  WHERE vessel_rnpa IS NOT NULL AND year BETWEEN {TOTAL.years[0]} AND {TOTAL.years[1]}
+  GROUP BY vessel_rnpa
+)"""
 SPLINE_KNOTS_TOTAL_SQL = _knots_sql(None, TOTAL.knot_counts, None, None)
 SPLINE_KNOTS_FLEET_SQL = _knots_sql("species_group", FLEET.knot_counts, FLEET.donut, 0.0)
 
@@ -352,6 +371,8 @@ def all_queries() -> dict[str, str]:
         "daily_effort_fleet": DAILY_EFFORT_FLEET_SQL,
         "daily_effort_fleet_weighted": DAILY_EFFORT_FLEET_WEIGHTED_SQL,
         "daily_effort_by_state": DAILY_EFFORT_BY_STATE_SQL,
+        "daily_effort_by_home_port": DAILY_EFFORT_BY_HOME_PORT_SQL,
+        "vessel_year_effort_change": VESSEL_YEAR_EFFORT_CHANGE_SQL,
         "monthly_effort_fleet": MONTHLY_EFFORT_FLEET_SQL,
         "panel_total": PANEL_TOTAL_SQL,
         "panel_total_weighted": PANEL_TOTAL_WEIGHTED_SQL,
@@ -374,6 +395,7 @@ def all_queries() -> dict[str, str]:
         "recovery_observed_fleet": RECOVERY_OBSERVED_FLEET_SQL,
         "recovery_observed_by_state": RECOVERY_OBSERVED_BY_STATE_SQL,
         "recovery_observed_by_vessel": RECOVERY_OBSERVED_BY_VESSEL_SQL,
+        "recovery_observed_by_home_port": RECOVERY_OBSERVED_BY_HOME_PORT_SQL,
         "spline_knots_total": SPLINE_KNOTS_TOTAL_SQL,
         "spline_knots_fleet": SPLINE_KNOTS_FLEET_SQL,
     }

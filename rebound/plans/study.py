@@ -83,12 +83,17 @@ class Study:
     def joined(self) -> DataFrame:
         return eff.vessel_day_effort(self.activity, self.vessels)
 
+    def joined_for(self, by: Sequence[str] = ()) -> DataFrame:
+        """The vessel-day join, carrying any grouping column of ``by`` it lacks."""
+        missing = [c for c in by if c not in self.joined.columns]
+        return eff.vessel_day_effort(self.activity, self.vessels, missing) if missing else self.joined
+
     def daily_effort(self, by: Sequence[str] = (), kwh_mode: str = "reference") -> DataFrame:
-        return eff.daily_effort(self.joined, by, self.config.with_(kwh_mode=kwh_mode))
+        return eff.daily_effort(self.joined_for(by), by, self.config.with_(kwh_mode=kwh_mode))
 
     def panel(self, by: Sequence[str] = (), config: StudyConfig = TOTAL, kwh_mode: str = "reference") -> DataFrame:
         cfg = config.with_(kwh_mode=kwh_mode)
-        return pnl.panel(eff.daily_sums(self.joined, by, cfg), by, cfg)
+        return pnl.panel(eff.daily_sums(self.joined_for(by), by, cfg), by, cfg)
 
     def fits(self, by: Sequence[str] = (), config: StudyConfig = TOTAL, kwh_mode: str = "reference") -> mdl.SplineStudy:
         return mdl.fit_panel(self.panel(by, config, kwh_mode), by, config)

@@ -293,3 +293,29 @@ def test_tracked_vessel_positions(spark):
     assert [(r.position, r.vessel_rnpa) for r in rows] == [
         (1, "000000001"), (2, "000000003"), (3, "000000005"), (4, "000000007"), (5, "000000009")
     ]
+
+
+def test_vessel_year_effort_change(spark):
+    # Made-up vessel-days: (vessel, date, hours). The season runs to day 213 (1 August).
+    rows = [
+        ("A", "2018-02-01", 10.0), ("A", "2019-02-01", 30.0), ("A", "2020-02-01", 5.0),
+        ("A", "2020-02-02", None),
+        # B fished 2019 only outside the season: that year counts with zero season hours.
+        ("B", "2019-11-01", 8.0), ("B", "2018-03-01", 4.0), ("B", "2020-03-01", 6.0),
+        # C never fished in the shock year; D fished only in the shock year.
+        ("C", "2021-01-05", 12.0),
+        ("D", "2020-01-05", 3.0),
+        # Outside the study years or without a key: ignored.
+        ("A", "2017-12-30", 100.0), ("A", "2023-01-02", 100.0), (None, "2020-01-05", 7.0),
+    ]
+    df = spark.createDataFrame(
+        [(v, dt.date.fromisoformat(d), h) for v, d, h in rows], "vessel_rnpa string, date date, hours double"
+    ).withColumns({"year": F.year("date"), "yday": F.dayofyear("date")})
+    got = {r.vessel_rnpa: r for r in eff.vessel_year_effort_change(df, TOTAL).collect()}
+    assert set(got) == {"A", "B", "C", "D"}
+    a, b, c, d = got["A"], got["B"], got["C"], got["D"]
+    assert (a.control_years, a.control_mean_hours, a.shock_hours) == (2, 20.0, 5.0)
+    assert a.change_hours == -15.0 and a.ratio == 0.25 and a.active_in_shock_year
+    assert (b.control_years, b.control_mean_hours, b.shock_hours, b.ratio) == (2, 2.0, 6.0, 3.0)
+    assert (c.control_years, c.shock_hours, c.ratio, c.active_in_shock_year) == (1, 0.0, 0.0, False)
+    assert (d.control_years, d.control_mean_hours, d.change_hours, d.ratio) == (0, None, None, None)
