@@ -256,6 +256,8 @@ class SplineStudy:
     comparison: DataFrame
     best: DataFrame
     fitted: DataFrame
+    # Design rows of every candidate (one row per series, side, knot count and panel row).
+    design: DataFrame | None = None
 
     def knot_table(self) -> DataFrame:
         return knots_long(self.knots, self.by)
@@ -269,6 +271,12 @@ class SplineStudy:
     def covariance_table(self) -> DataFrame:
         return hac_covariance(self.models, self.by)
 
+    def candidate_curves(self, prepost: str = "post") -> DataFrame:
+        """Fitted curves of every candidate model of one side, not only the AIC-best."""
+        side = F.col("prepost") == prepost
+        models = self.models.where(side)
+        return predict(self.design.where(side), models, self.by).select(*self.by, *PANEL_COLUMNS, *FIT_COLUMNS)
+
 
 def fit_panel(panel: DataFrame, by: Sequence[str] = (), config: StudyConfig = TOTAL) -> SplineStudy:
     """Knots, candidate fits, AIC comparison, best models and fitted curves of a panel.
@@ -284,7 +292,7 @@ def fit_panel(panel: DataFrame, by: Sequence[str] = (), config: StudyConfig = TO
     comparison = compare_models(models, by)
     best = best_models(models, by)
     fitted = predict(design, best, by).select(*by, *PANEL_COLUMNS, *FIT_COLUMNS)
-    return SplineStudy(by, knots, models, comparison, best, fitted)
+    return SplineStudy(by, knots, models, comparison, best, fitted, design)
 
 
 def arm_order(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:

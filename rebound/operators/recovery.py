@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rebound.config import StudyConfig, TOTAL
 from rebound.functions.columns import cap_day, join_on_keys, series_key
+from rebound.operators.models import SplineStudy
 
 RECOVERY_COLUMNS = ("return_date", "duration", "missing_effort", "mean_missing")
 
@@ -59,6 +60,29 @@ def recovery_from_fit(fitted: DataFrame, by: Sequence[str] = (), config: StudyCo
     return recovery_metrics(fitted, "fit", by, config)
 
 
+def recovery_sensitivity(study: SplineStudy, config: StudyConfig = TOTAL) -> DataFrame:
+    """Recovery metrics of every post-side candidate knot count, beside its AIC.
+
+    The chosen model is one candidate among several, and the return day can move with it;
+    this table shows by how much. ``chosen`` marks the candidates the study keeps (the
+    side's lowest AIC, ties kept). A candidate that could not be fitted keeps its row with
+    its status and null metrics.
+    """
+    by = list(study.by)
+    keys = [*by, "knots"]
+    metrics = recovery_metrics(study.candidate_curves("post"), "fit", keys, config)
+    models = study.comparison.where(F.col("prepost") == "post").select(
+        *keys,
+        "status",
+        "AIC",
+        "deltaAIC",
+        F.coalesce(F.col("AIC") == F.col("AIC_ref"), F.lit(False)).alias("chosen"),
+    )
+    return join_on_keys(models, metrics, keys, "left").select(
+        *keys, "status", "AIC", "deltaAIC", "chosen", *RECOVERY_COLUMNS
+    )
+
+
 def recovery_observed(panel: DataFrame, by: Sequence[str] = (), config: StudyConfig = TOTAL) -> DataFrame:
     """Model-free metrics from the observed Difference rows (null differences left out);
     the donut days are dropped as in the fits."""

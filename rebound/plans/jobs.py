@@ -406,6 +406,16 @@ def recovery_by_vessel(spark: SparkSession, root: str) -> DataFrame:
     return rec.recovery_from_fit(_study(spark, root).fits(VESSEL, SERIES).fitted, VESSEL, SERIES)
 
 
+def recovery_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    """Pooled recovery metrics for every candidate knot count, with each candidate's AIC."""
+    return rec.recovery_sensitivity(_study(spark, root).fits((), TOTAL), TOTAL)
+
+
+def recovery_sensitivity_fleet(spark: SparkSession, root: str) -> DataFrame:
+    """Per-group recovery metrics for every candidate knot count, with each candidate's AIC."""
+    return rec.recovery_sensitivity(_study(spark, root).fits(GROUP, FLEET), FLEET)
+
+
 def recovery_observed_total(spark: SparkSession, root: str) -> DataFrame:
     """Model-free recovery metrics of pooled effort from observed differences."""
     return rec.recovery_observed(_study(spark, root).panel((), TOTAL), (), TOTAL)

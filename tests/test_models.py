@@ -46,17 +46,24 @@ def np_design(side: pd.DataFrame, t: np.ndarray, intercept: bool) -> np.ndarray:
     return np.hstack([first, yes, diff, b, yes * b, diff * b])
 
 
-def np_fit(side: pd.DataFrame, t: np.ndarray, intercept: bool):
-    """Dense reference: rank-based column dropping, lstsq, and HAC by explicit row pairs."""
+def np_coefficients(side: pd.DataFrame, t: np.ndarray, intercept: bool):
+    """Rank-based column dropping and lstsq over the rows with a value."""
     used = side[side["kwh"].notna()]
     x = np_design(used, t, intercept)
     keep: list[int] = []
     for j in range(x.shape[1]):
         if np.linalg.matrix_rank(x[:, keep + [j]], tol=1e-7 * max(1.0, np.abs(x).max())) > len(keep):
             keep.append(j)
-    xk = x[:, keep]
+    beta = np.linalg.lstsq(x[:, keep], used["kwh"].to_numpy(float), rcond=None)[0]
+    return keep, beta
+
+
+def np_fit(side: pd.DataFrame, t: np.ndarray, intercept: bool):
+    """Dense reference: rank-based column dropping, lstsq, and HAC by explicit row pairs."""
+    used = side[side["kwh"].notna()]
+    keep, beta = np_coefficients(side, t, intercept)
+    xk = np_design(used, t, intercept)[:, keep]
     y = used["kwh"].to_numpy(float)
-    beta = np.linalg.lstsq(xk, y, rcond=None)[0]
     e = y - xk @ beta
     n, p = xk.shape
     rss = float(e @ e)
@@ -130,6 +137,31 @@ def test_fitted_rows_cover_panel(total_study):
     assert (fitted["upr_hac"] - fitted["fit"]).sub(fitted["se_fit_hac"]).abs().max() < 1e-6
 
 
+def test_recovery_sensitivity_matches_dense(total_study):
+    panel, study = total_study
+    got = rec.recovery_sensitivity(study, TOTAL).toPandas().set_index("knots")
+    knots = {r.knots: np.array(r.knot_values) for r in study.knots.collect() if r.prepost == "post"}
+    assert sorted(got.index) == sorted(knots)
+    post = panel[panel["prepost"] == "post"]
+    diff = post[post["lockdown"] == "Difference"]
+    for k, t in knots.items():
+        keep, beta = np_coefficients(post, t, intercept=True)
+        curve = np_design(diff, t, intercept=True)[:, keep] @ beta
+        back = diff["yday"][(curve >= 0) & (diff["event"] > TOTAL.return_after_event).to_numpy()]
+        row = got.loc[k]
+        if len(back):
+            assert row["return_date"] == back.min()
+            assert row["duration"] == back.min() - TOTAL.origin_day
+        else:
+            assert pd.isna(row["return_date"])
+        assert row["missing_effort"] == pytest.approx(-curve.sum(), rel=1e-6, abs=1e-6 * np.abs(curve).max())
+    chosen = got[got["chosen"]].reset_index()
+    best = rec.recovery_from_fit(study.fitted, (), TOTAL).toPandas()
+    assert len(chosen) == 1 and chosen.loc[0, "deltaAIC"] == 0.0
+    for c in rec.RECOVERY_COLUMNS:
+        assert chosen.loc[0, c] == pytest.approx(best.loc[0, c], rel=1e-12)
+
+
 def _synthetic_panel(spark, seed=7, by=None):
     """A complete panel (every arm on every day) with a dip after the shock; made-up values."""
     rng = np.random.default_rng(seed)
