@@ -1,17 +1,20 @@
 """Vessel-day hours and fleet effort maintained continuously from the position feed.
 
-The feed is a folder that receives Parquet files of reports in arrival order. A streaming
-aggregation keeps the running hours of every ``(date, vessel_rnpa)`` in the state store; it has
-no watermark, because reports may arrive months late and none may be dropped. In a cluster,
-use the RocksDB state store provider so the state of every vessel-day lives on local disk
-rather than in executor memory.
-
-Each micro-batch emits the current value of the vessel-days it changed, and a
-``foreachBatch`` sink replaces those rows in the year-partitioned vessel-day table. Replacing
-with current values is idempotent, so a micro-batch replayed after a restart from the
-checkpoint rewrites the same rows: nothing is lost or counted twice. The fleet job then
-recomputes the daily effort of the years the batch touched from the stored vessel-days, so
-the yearly vessel counts always reflect the data seen so far.
+The feed is a folder that receives Parquet files of reports in arrival order. The stream
+itself keeps no state: reports may arrive months late and none may be dropped, so a
+streaming aggregation would have to hold every vessel-day ever seen, with no watermark to
+bound it. Instead each micro-batch is reduced to one row per vessel-day (map-side partial
+sums) and a ``foreachBatch`` sink adds those hours to the year-partitioned vessel-day table,
+rewriting only the partitions the batch touches.
+
+Exactly-once bookkeeping is the one the incremental merge uses: every row of a year
+partition carries ``merged_through``, here the last micro-batch id folded into it. A
+partition whose mark is at or past the batch id already holds the batch, so a micro-batch
+replayed after a restart from the checkpoint, or one whose commit stopped with only some
+partitions replaced, is added only where it is missing. A vessel-day table belongs to the
+checkpoint that fills it. The fleet job then recomputes the daily effort of the years the
+batch touched from the stored vessel-days, so the yearly vessel counts always reflect the
+data seen so far.
 """
 
 from __future__ import annotations
@@ -24,29 +27,42 @@ from pyspark.sql import functions as F
 from rebound.config import StudyConfig, TOTAL
 from rebound.operators.activity import moving_pings, vessel_day_hours
 from rebound.operators.effort import EFFORT_COLUMNS, daily_effort, vessel_day_effort
-from rebound.plans.merge import MARK, read_vessel_days, upsert_partitions
+from rebound.plans.merge import MARK, partition_marks, read_vessel_days, upsert_partitions
 from rebound.session import cut_lineage
 from rebound.sources.tables import PINGS_SCHEMA, conform
 
 
-def vessel_day_stream(
+def report_stream(
     spark: SparkSession, feed: str, config: StudyConfig = TOTAL, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Streaming vessel-day hours over the report files arriving in ``feed``."""
+    """Moving reports of the study years from the report files arriving in ``feed``."""
     reader = spark.readStream.schema(PINGS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    reports = conform(reader.parquet(feed), "pings")
-    return vessel_day_hours(moving_pings(reports, config))
+    return moving_pings(conform(reader.parquet(feed), "pings"), config)
 
 
-def _store_vessel_days(spark: SparkSession, table: str, batch: DataFrame, batch_id: int) -> list[int]:
-    changes = cut_lineage(
-        batch.withColumns({"year": F.year("date").cast("int"), MARK: F.lit(batch_id).cast("long")})
+def store_report_batch(spark: SparkSession, table: str, reports: DataFrame, batch_id: int) -> list[int]:
+    """Add one micro-batch of moving reports to the vessel-day table at ``table``.
+
+    Returns every year the batch touches, including partitions skipped because their mark
+    shows they already hold this batch, so that downstream tables of those years can be
+    brought up to date after a replay.
+    """
+    sums = cut_lineage(
+        vessel_day_hours(reports).withColumns(
+            {"year": F.year("date").cast("int"), MARK: F.lit(batch_id).cast("long")}
+        )
     )
-    years = [r[0] for r in changes.select("year").distinct().collect()]  # one per calendar year
+    years = [r[0] for r in sums.select("year").distinct().collect()]  # one per calendar year
+    marks = partition_marks(spark, table)
+    if marks is not None:
+        # One row per calendar year: a broadcast bounded by design.
+        sums = sums.join(F.broadcast(marks), "year", "left").where(
+            F.col("_mark").isNull() | (F.col("_mark") < F.lit(batch_id))
+        ).drop("_mark")
     if years:
-        upsert_partitions(spark, table, changes, "replace")
+        upsert_partitions(spark, table, sums, "add")
     return years
 
 
@@ -60,12 +76,12 @@ def run_vessel_day_stream(
     available_now: bool = True,
 ):
     """Start the vessel-day job; with ``available_now`` it processes what has arrived and stops."""
-    daily = vessel_day_stream(spark, feed, config, max_files_per_trigger)
+    reports = report_stream(spark, feed, config, max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _store_vessel_days(spark, table, batch, batch_id)
+        store_report_batch(spark, table, batch, batch_id)
 
-    writer = daily.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = reports.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
     if available_now:
@@ -87,10 +103,10 @@ def run_fleet_effort_stream(
 ):
     """Start the per-group daily effort job over the feed, with ``vessels`` (the classified
     vessels) as a fixed table."""
-    daily = vessel_day_stream(spark, feed, config, max_files_per_trigger)
+    reports = report_stream(spark, feed, config, max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        years = _store_vessel_days(spark, vessel_day_table, batch, batch_id)
+        years = store_report_batch(spark, vessel_day_table, batch, batch_id)
         if not years:
             return
         current = read_vessel_days(spark, vessel_day_table).where(F.col("year").isin(years))
@@ -102,7 +118,7 @@ def run_fleet_effort_stream(
             .parquet(effort_table)
         )
 
-    writer = daily.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = reports.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
     if available_now:

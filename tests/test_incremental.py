@@ -11,10 +11,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from rebound.operators.activity import daily_activity
+from rebound.operators.activity import daily_activity, moving_pings
 from rebound.plans.merge import done_batches, merge_arrivals, read_vessel_days, upsert_partitions
 from rebound.sources.tables import PINGS_SCHEMA
-from rebound.streaming.activity_stream import run_vessel_day_stream
+from rebound.streaming.activity_stream import run_vessel_day_stream, store_report_batch
 from tests.conftest import assert_same_rows
 
 UTC = dt.timezone.utc
@@ -96,3 +96,19 @@ def test_stream_restart_from_checkpoint(spark):
     run_vessel_day_stream(spark, feed, table, checkpoint)
     run_vessel_day_stream(spark, feed, table, checkpoint)
     assert_same_rows(read_vessel_days(spark, table).collect(), daily_activity(pings).collect())
+
+
+def test_replayed_micro_batches_count_nothing_twice(spark):
+    pings = _pings(spark)
+    moving = moving_pings(pings)
+    arrival = F.to_date("received_at")
+    first, second = moving.where(arrival < "2020-03-02"), moving.where(arrival >= "2020-03-02")
+    table = f"{_folder()}/vessel_days"
+    assert sorted(store_report_batch(spark, table, first, 0)) == [2019, 2020]
+    store_report_batch(spark, table, first, 0)  # replay after a restart
+    # A half-finished commit of batch 1: only its 2023 partition landed before the stop.
+    landed = second.where(F.col("year") == 2022)
+    store_report_batch(spark, table, landed, 1)
+    assert sorted(store_report_batch(spark, table, second, 1)) == [2020, 2023]
+    store_report_batch(spark, table, second, 1)
+    assert_same_rows(read_vessel_days(spark, table).collect(), daily_activity(pings).collect())
