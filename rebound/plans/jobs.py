@@ -402,6 +402,11 @@ def recovery_by_state(spark: SparkSession, root: str) -> DataFrame:
     return rec.recovery_from_fit(_study(spark, root).fits(STATE, SERIES).fitted, STATE, SERIES)
 
 
+def recovery_by_home_port(spark: SparkSession, root: str) -> DataFrame:
+    """Return day, duration and lost effort per home port from its spline fits."""
+    return rec.recovery_from_fit(_study(spark, root).fits(PORT, SERIES).fitted, PORT, SERIES)
+
+
 def recovery_by_vessel(spark: SparkSession, root: str) -> DataFrame:
     return rec.recovery_from_fit(_study(spark, root).fits(VESSEL, SERIES).fitted, VESSEL, SERIES)
 
