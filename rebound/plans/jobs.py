@@ -43,6 +43,11 @@ def _study(spark: SparkSession, root: str) -> Study:
     return Study.from_folder(spark, root)
 
 
+def _single_use(spark: SparkSession, root: str) -> Study:
+    """A study for jobs that read the vessel-day table once: it stays a plan, not a write."""
+    return Study.from_folder(spark, root, materialize=False)
+
+
 def _staged(spark: SparkSession, df: DataFrame, job: str, layer: str, name: str, parts=()) -> DataFrame:
     """Write ``df`` as a stage in a fresh run folder and return the written table."""
     path = stages.save_stage(df, work_folder(spark, job), layer, name, parts)
@@ -54,7 +59,7 @@ def _staged(spark: SparkSession, df: DataFrame, job: str, layer: str, name: str,
 
 def daily_activity(spark: SparkSession, root: str) -> DataFrame:
     """Hours of moving activity per vessel and UTC day, staged partitioned by year."""
-    return _staged(spark, _study(spark, root).activity, "daily_activity", "raw", "daily_activity", ("year",))
+    return _staged(spark, _single_use(spark, root).activity, "daily_activity", "raw", "daily_activity", ("year",))
 
 
 def moving_pings(spark: SparkSession, root: str) -> DataFrame:
@@ -82,17 +87,17 @@ def daily_activity_merge(spark: SparkSession, root: str) -> DataFrame:
 
 def tracked_vessels(spark: SparkSession, root: str) -> DataFrame:
     """Sorted distinct keys of vessels with tracked activity, with their position."""
-    return act.tracked_vessels(_study(spark, root).activity)
+    return act.tracked_vessels(_single_use(spark, root).activity)
 
 
 def weekly_vessel_hours(spark: SparkSession, root: str) -> DataFrame:
     """Hours and active days per vessel and seven-day block of each year."""
-    return act.weekly_vessel_hours(_study(spark, root).activity)
+    return act.weekly_vessel_hours(_single_use(spark, root).activity)
 
 
 def vessel_year_activity(spark: SparkSession, root: str) -> DataFrame:
     """Active days, hours and first and last active date per vessel and year."""
-    return act.vessel_year_activity(_study(spark, root).activity)
+    return act.vessel_year_activity(_single_use(spark, root).activity)
 
 
 def late_ping_report(spark: SparkSession, root: str) -> DataFrame:
@@ -102,12 +107,12 @@ def late_ping_report(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_active_vessels_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct active vessels per UTC day."""
-    return act.daily_active_vessels_approx(_study(spark, root).activity)
+    return act.daily_active_vessels_approx(_single_use(spark, root).activity)
 
 
 def vessel_day_hours_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of vessel-day hours per year."""
-    return act.vessel_day_hours_quantiles_approx(_study(spark, root).activity)
+    return act.vessel_day_hours_quantiles_approx(_single_use(spark, root).activity)
 
 
 def ping_quality_report(spark: SparkSession, root: str) -> DataFrame:
@@ -252,7 +257,7 @@ def daily_effort_by_home_port(spark: SparkSession, root: str) -> DataFrame:
 
 def vessel_year_effort_change(spark: SparkSession, root: str) -> DataFrame:
     """Per tracked vessel, shock-year season hours against its control-year mean."""
-    return eff.vessel_year_effort_change(_study(spark, root).activity, TOTAL)
+    return eff.vessel_year_effort_change(_single_use(spark, root).activity, TOTAL)
 
 
 def monthly_effort_fleet(spark: SparkSession, root: str) -> DataFrame:

@@ -52,8 +52,10 @@ class Study:
         self._keep = cut_lineage if materialize else (lambda df: df)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, root: str, config: StudyConfig = TOTAL) -> "Study":
-        return cls(*read_inputs(spark, root), config=config)
+    def from_folder(
+        cls, spark: SparkSession, root: str, config: StudyConfig = TOTAL, materialize: bool = True
+    ) -> "Study":
+        return cls(*read_inputs(spark, root), config=config, materialize=materialize)
 
     @cached_property
     def moving(self) -> DataFrame:
