@@ -1,6 +1,6 @@
 """Run one named job and write its result as Parquet.
 
-    spark-submit rebound/__main__.py recovery_fleet /data/vessels /data/out/recovery_fleet
+    spark-submit --py-files rebound.zip rebound/__main__.py recovery_fleet /data/vessels /data/out/recovery_fleet
     python -m rebound --list
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so the cluster's settings
