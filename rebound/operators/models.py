@@ -1,13 +1,15 @@
 """Grouped restricted-cubic-spline regressions with panel Newey-West errors.
 
 Every series (the pooled panel, one species group, one state or one vessel) is split into its
-pre and post sides, and each side is fitted once per candidate knot count. Knots, basis and
-design rows are Spark expressions; only the least-squares solve and its covariance run in
-Python, once per candidate model, through ``applyInPandas``. A model group holds at most three
-arms times the days of one side, so the Python step is bounded per task while the number of
-series (and therefore models) can grow without limit across the cluster. Predictions and
-their standard errors are computed back in Spark with array expressions, row by row, so the
-n x n hat matrix is never formed.
+pre and post sides, and each side is fitted once per candidate knot count. Knots are Spark
+aggregates. The fits shuffle each panel row once, beside one small row per candidate holding
+its knots, and one Python call per side (through ``applyInPandas``) builds every candidate's
+design and solves it; shipping Spark-built design arrays instead would move each row once per
+candidate, about thirty times the panel's own volume. A side holds at most three arms times
+the days of one season, so the Python step is bounded per task while the number of series
+(and therefore models) can grow without limit across the cluster. Predictions and their
+standard errors are computed back in Spark from the design expressions, only for the chosen
+candidates, row by row, so the n x n hat matrix is never formed.
 """
 
 from __future__ import annotations
@@ -112,23 +114,28 @@ def _model_schema(by_fields: list[T.StructField]) -> T.StructType:
     )
 
 
-def _fitter(key_names: list[str], tol: float):
+def _fitter(key_names: list[str], config: StudyConfig):
     arm_rank = {a: i for i, a in enumerate(ARM_LEVELS)}
     fields = ("status", "nobs", "p", "rss", "tss", "n_times", "lag", "kept", "beta", "vcov")
+    tol, intercept = config.collinearity_tol, config.intercept
 
     def fit_side(pdf: pd.DataFrame) -> pd.DataFrame:
         """All candidate models of one side of one series."""
         out = {k: [] for k in (*key_names, "knots", *fields)}
+        is_candidate = pdf["knots"].notna().to_numpy()
+        obs, candidates = pdf[~is_candidate], pdf[is_candidate].sort_values("knots")
+        if obs.empty or candidates.empty:
+            # Object columns, so Arrow can give the empty result its list-typed schema.
+            return pd.DataFrame({k: pd.Series([], dtype=object) for k in out})
         first = {k: pdf[k].iloc[0] for k in key_names}
-        arm_all = pdf["lockdown"].map(arm_rank).to_numpy()
-        event_all = pdf["event"].to_numpy()
-        knots_all = pdf["knots"].to_numpy()
-        x_all = pdf["x"].to_numpy()
-        y_all = pdf["kwh"].to_numpy(dtype=float)
-        for k in np.unique(knots_all):
-            rows = np.flatnonzero(knots_all == k)
-            order = rows[np.lexsort((event_all[rows], arm_all[rows]))]  # fixed order: reproducible sums
-            res = ols.fit_series(np.vstack(x_all[order]), y_all[order], arm_all[order], event_all[order], tol)
+        arm = obs["lockdown"].map(arm_rank).to_numpy()
+        event = obs["event"].to_numpy()
+        order = np.lexsort((event, arm))  # fixed order: reproducible sums
+        arm, event = arm[order], event[order]
+        y = obs["kwh"].to_numpy(dtype=float)[order]
+        for k, knots in zip(candidates["knots"], candidates["knot_values"]):
+            x = ols.interaction_design(ols.spline_basis(event, np.asarray(knots, dtype=float)), arm, intercept)
+            res = ols.fit_series(x, y, arm, event, tol)
             for name in key_names:
                 out[name].append(first[name])
             out["knots"].append(int(k))
@@ -139,24 +146,45 @@ def _fitter(key_names: list[str], tol: float):
     return fit_side
 
 
-def fit_models(design: DataFrame, by: Sequence[str] = (), config: StudyConfig = TOTAL) -> DataFrame:
+def fit_models(panel: DataFrame, knots: DataFrame, by: Sequence[str] = (), config: StudyConfig = TOTAL) -> DataFrame:
     """One model row per ``(*by, prepost, knots)``: least squares of ``kwh`` on the design
     over rows with non-null ``kwh``, with kept columns, coefficients and HAC covariance.
 
-    One Python call fits every candidate of a side. The rows are hash-partitioned by side
-    into an explicit number of partitions (at least the cluster's cores), so the fits spread
-    over every core even when the design table is small in bytes and adaptive execution would
+    The fitted panel rows and the candidate rows of ``knots`` travel together, grouped by
+    side, and one Python call fits every candidate of a side. The rows are hash-partitioned
+    by side into an explicit number of partitions (at least the cluster's cores), so the fits
+    spread over every core even when the panel is small in bytes and adaptive execution would
     otherwise pack it into a single task.
     """
     side = [*by, "prepost"]
-    by_fields = [design.schema[c] for c in by]
-    spark = design.sparkSession
+    by_fields = [panel.schema[c] for c in by]
+    spark = panel.sparkSession
     parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    used = design.where(F.col("kwh").isNotNull()).select(*side, "knots", "event", "lockdown", "kwh", "x")
+    rows = (
+        side_rows(panel, config)
+        .where(F.col("kwh").isNotNull())
+        .select(
+            *side,
+            F.col("event").cast("int").alias("event"),
+            "lockdown",
+            "kwh",
+            F.lit(None).cast("int").alias("knots"),
+            F.lit(None).cast("array<double>").alias("knot_values"),
+        )
+    )
+    candidates = knots.select(
+        *side,
+        F.lit(None).cast("int").alias("event"),
+        F.lit(None).cast("string").alias("lockdown"),
+        F.lit(None).cast("double").alias("kwh"),
+        F.col("knots").cast("int").alias("knots"),
+        F.col("knot_values").cast("array<double>").alias("knot_values"),
+    )
     return (
-        used.repartition(parts, *side)
+        rows.unionByName(candidates)
+        .repartition(parts, *side)
         .groupBy(*side)
-        .applyInPandas(_fitter(side, config.collinearity_tol), _model_schema(by_fields))
+        .applyInPandas(_fitter(side, config), _model_schema(by_fields))
     )
 
 
@@ -287,12 +315,13 @@ def fit_panel(panel: DataFrame, by: Sequence[str] = (), config: StudyConfig = TO
     by = tuple(by)
     panel = cut_lineage(panel)
     knots = spline_knots(panel, by, config)
-    design = design_rows(panel, knots, by, config)
-    models = cut_lineage(model_statistics(fit_models(design, by, config), config))
+    models = cut_lineage(model_statistics(fit_models(panel, knots, by, config), config))
     comparison = compare_models(models, by)
     best = best_models(models, by)
-    fitted = predict(design, best, by).select(*by, *PANEL_COLUMNS, *FIT_COLUMNS)
-    return SplineStudy(by, knots, models, comparison, best, fitted, design)
+    model_keys = [*by, "prepost", "knots"]
+    chosen = join_on_keys(knots, best.select(*model_keys), model_keys, "left_semi")
+    fitted = predict(design_rows(panel, chosen, by, config), best, by).select(*by, *PANEL_COLUMNS, *FIT_COLUMNS)
+    return SplineStudy(by, knots, models, comparison, best, fitted, design_rows(panel, knots, by, config))
 
 
 def arm_order(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -1,10 +1,15 @@
 """Least squares with a panel Newey-West covariance for one small series (NumPy only).
 
-This is the per-group helper behind ``models.fit_models``: Spark partitions the candidate
-models by key and calls it once per model through ``applyInPandas``. A group holds one
-side of one series, at most three arms times the days of a season, so it always fits in a
-task's memory. The module imports nothing from the package, and is pickled by value, so
-Python workers need not have the package installed.
+This is the per-group helper behind ``models.fit_models``: Spark partitions the panel rows
+by side of a series and calls it once per side through ``applyInPandas``, where it builds
+the design of every candidate knot set and fits it. A group holds one side of one series,
+at most three arms times the days of a season, so it always fits in a task's memory. The
+module imports nothing from the package, and is pickled by value, so Python workers need not
+have the package installed.
+
+``spline_basis`` and ``interaction_design`` give the same columns, in the same order, as the
+Spark expressions ``functions.splines.basis_expr`` and ``operators.models.design_expr`` that
+the predictions use.
 """
 
 from __future__ import annotations
@@ -12,6 +17,35 @@ from __future__ import annotations
 import numpy as np
 
 
+def spline_basis(x: np.ndarray, knots: np.ndarray) -> np.ndarray:
+    """Restricted cubic spline basis: ``x`` then ``m - 2`` terms for ``m`` sorted knots."""
+    x = np.asarray(x, dtype=float)
+    m = len(knots)
+    cols = [x]
+    if m >= 3:
+        first, prev, last = knots[0], knots[m - 2], knots[m - 1]
+        scale = (last - first) ** 2
+        gap = last - prev
+
+        def cube(u: np.ndarray) -> np.ndarray:
+            return np.maximum(u, 0.0) ** 3
+
+        for tj in knots[: m - 2]:
+            cols.append((cube(x - tj) - cube(x - prev) * (last - tj) / gap + cube(x - last) * (prev - tj) / gap) / scale)
+    return np.column_stack(cols)
+
+
+def interaction_design(basis: np.ndarray, arm: np.ndarray, intercept: bool) -> np.ndarray:
+    """Full arm x spline interaction ``[1 or No, Yes, Diff, B, Yes*B, Diff*B]``.
+
+    ``arm`` holds 0, 1 and 2 for the control, treated and difference arms.
+    """
+    yes = (arm == 1).astype(float)[:, None]
+    diff = (arm == 2).astype(float)[:, None]
+    first = np.ones_like(yes) if intercept else (arm == 0).astype(float)[:, None]
+    return np.hstack([first, yes, diff, basis, yes * basis, diff * basis])
+
+
 def kept_columns(x: np.ndarray, tol: float) -> list[int]:
     """Indices of columns that are not linear combinations of the columns kept before them.
 
