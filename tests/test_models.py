@@ -13,6 +13,7 @@ import pytest
 from rebound.config import FLEET, TOTAL
 from rebound.functions.splines import knot_probabilities
 from rebound.operators import models as mdl
+from rebound.operators import ols
 from rebound.operators import recovery as rec
 from rebound.plans import jobs
 
@@ -222,3 +223,18 @@ def test_short_series_get_no_candidates(spark):
     study = mdl.fit_panel(panel, ("vessel_rnpa",), FLEET.with_(min_side_rows=10))
     sides = {(r.vessel_rnpa, r.prepost) for r in study.knots.select("vessel_rnpa", "prepost").distinct().collect()}
     assert ("b", "post") not in sides and ("a", "post") in sides
+
+
+@pytest.mark.parametrize("config", [TOTAL, FLEET], ids=["intercept", "arm dummies"])
+def test_fit_step_design_equals_spark_design(spark, config):
+    panel = _synthetic_panel(spark)
+    knots = mdl.spline_knots(panel, (), config)
+    design = mdl.design_rows(panel, knots, (), config).toPandas()
+    rank = {a: i for i, a in enumerate(ARMS)}
+    for (side, k), g in design.groupby(["prepost", "knots"]):
+        t = np.array(g["knot_values"].iloc[0])
+        arm = g["lockdown"].map(rank).to_numpy()
+        local = ols.interaction_design(ols.spline_basis(g["event"].to_numpy(), t), arm, config.intercept)
+        spark_x = np.vstack(g["x"].to_numpy())
+        assert local.shape == spark_x.shape
+        assert np.allclose(local, spark_x, rtol=1e-12, atol=1e-12)
