@@ -91,10 +91,15 @@ def as_code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return points, heads[offsets]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Byte spans of the words of every text, and the first word of each text (plus the end)."""
+def word_spans(
+    data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = _IS_BREAK
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Byte spans of the words of every text, and the first word of each text (plus the end).
+
+    ``breaks`` tells for each byte value whether it separates words.
+    """
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~_IS_BREAK[data]
+    inside[1:-1] = ~breaks[data]
     starts_here = inside[1:-1] & ~inside[:-2]
     ends_here = inside[1:-1] & ~inside[2:]
     cuts = offsets[1:-1][(offsets[1:-1] > 0) & (offsets[1:-1] < len(data))]
