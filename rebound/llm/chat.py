@@ -51,7 +51,7 @@ class Layout:
         """Of all records in this layout: with and without optional fields, and with no messages."""
         if self.messages:
             item = [f"{self.messages}[].{self.role}", f"{self.messages}[].{self.text}"]
-            needed = [[self.messages], [self.messages, *item]]
+            needed = [[f"{self.messages}[]"], [f"{self.messages}[]", *item]]
         elif self.role:
             needed = [[self.role, self.text]]
         else:
@@ -92,12 +92,12 @@ def as_text(value) -> str:
 
 
 def field_paths(value, at: str = "") -> set[str]:
-    """Paths of all fields; elements of a list share a path that ends with ``[]``."""
+    """Paths of all fields; a list and what its elements hold have ``[]`` in theirs."""
     if isinstance(value, dict):
         own = {at} if at and not at.endswith("[]") else set()
         return own.union(*(field_paths(v, f"{at}.{k}" if at else k) for k, v in value.items()))
     if isinstance(value, list):
-        return {at}.union(*(field_paths(v, f"{at}[]") for v in value))
+        return {f"{at}[]"}.union(*(field_paths(v, f"{at}[]") for v in value))
     return {at} if at and not at.endswith("[]") else set()
 
 
