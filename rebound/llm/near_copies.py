@@ -6,10 +6,11 @@ keeps them in the order of the text. Two texts agree in a sketch as often as the
 order of these* agree, so it follows edit similarity, not just shared words. Texts that agree in
 all sketches of a band are candidates, and a banded alignment of their runs decides.
 
-No step compares all members of a group. A candidate is first compared with one member of its
-bucket, and buckets whose texts are then known to belong together are done. Exact copies are
-one text from the start. What is left is compared pair by pair where few texts meet, and with
-one text after another where many do, until that links nothing more.
+No step compares all members of a group. Texts that meet many others are *central*: they have few
+changes of their own, so most of their group is similar to them. Each text is first compared with
+the most central one that it meets, and buckets whose texts are then all near the same one are
+done. In the others, all texts that this doesn't link are compared: pair by pair where few meet, and
+with the most central ones where many do. Exact copies are one text from the start.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rebound.llm.leaks import plain_words
@@ -31,6 +32,8 @@ RUN = 5
 BANDS, ROWS = 20, 3
 #: Texts in a bucket that are compared pair by pair.
 FEW = 16
+#: Central texts of a larger bucket that the others are compared with.
+CENTRAL = 8
 
 _SALTS = np.random.default_rng(20190705).integers(1, 1 << 63, (2, BANDS * ROWS), np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -124,11 +127,14 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     return similarity if similarity >= least else 0.0
 
 
-def _signatures(texts: DataFrame) -> DataFrame:
-    """``id``, ``bands`` and ``runs`` (32-bit hashes) of each distinct text, about once."""
+def _by_text(texts: DataFrame, schema: str, describe) -> DataFrame:
+    """Rows of ``describe`` (from texts to columns, and which texts have any), about once per ``id``.
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[bytes] = set()  # spares most of the work for texts with very many copies
+    A task leaves out texts that it has just seen, so that those with very many copies hardly count.
+    """
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[bytes] = set()
         for batch in batches:
             ids = batch.column("id").to_pylist()
             new = [i for i, key in enumerate(ids) if key not in seen and not seen.add(key)]
@@ -138,21 +144,21 @@ def _signatures(texts: DataFrame) -> DataFrame:
             for a, z in slices(batch.column("text")):
                 part = batch.slice(a, z - a)
                 runs, first = labelled_runs(part.column("text"))
-                full = np.flatnonzero(np.diff(first))
-                if not len(full):
-                    continue
-                keys = band_keys(runs, first).view(np.int64)
-                small = (runs >> np.uint64(32)).astype(np.uint32)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column("id").take(pa.array(full)),
-                        pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), keys.ravel()),
-                        pa.array([small[first[d] : first[d + 1]].tobytes() for d in full], pa.binary()),
-                    ],
-                    ["id", "bands", "runs"],
-                )
+                if len(runs):
+                    full = pa.array(np.flatnonzero(np.diff(first)))
+                    yield pa.RecordBatch.from_arrays([part.column("id").take(full), describe(runs, first)], ["id", "value"])
+
+    return texts.mapInArrow(each, f"id binary, value {schema}").groupBy("id").agg(F.first("value").alias("value"))
+
 
-    return texts.mapInArrow(sign, "id binary, bands array<long>, runs binary")
+def _bands(runs: np.ndarray, first: np.ndarray) -> pa.Array:
+    keys = band_keys(runs, first).view(np.int64)
+    return pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), keys.ravel())
+
+
+def _small_runs(runs: np.ndarray, first: np.ndarray) -> pa.Array:
+    small = (runs >> np.uint64(32)).astype(np.uint32)
+    return pa.array([small[a:z].tobytes() for a, z in zip(first[:-1], first[1:]) if z > a], pa.binary())
 
 
 def _linked(pairs: DataFrame, runs: DataFrame, similarity: float) -> DataFrame:
@@ -208,45 +214,35 @@ def _components(links: DataFrame) -> DataFrame:
 
 def text_classes(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``id`` (MD5 of the text) and ``class`` of each distinct text that is nearly another one."""
-    signed = cut_lineage(_signatures(documents.where("id is not null")))
-    runs = signed.groupBy("id").agg(F.first("runs").alias("runs"))
-    members = signed.select("id", F.posexplode("bands")).select("id", F.xxhash64("pos", "col").alias("bucket"))
-    members = members.distinct()
-    # Only texts that share a bucket go on.
-    shared = members.groupBy("bucket").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub != last")
-    members = cut_lineage(members.join(shared.select("bucket", "hub"), "bucket"))
-    needed = members.select("id").distinct()
-    runs = cut_lineage(runs.join(needed, "id", "left_semi"))
-
-    # First each text with the lowest text of all its buckets.
-    pairs = members.groupBy("id").agg(F.min("hub").alias("b")).where("id != b").select(F.col("id").alias("a"), "b")
-    tried = cut_lineage(pairs)
-    links = cut_lineage(_linked(tried, runs, similarity))
-    turn = 0
-    while True:
-        classes = _components(links)
-        placed = members.drop("hub").join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
-        turn += 1
-        order = F.struct(F.xxhash64("id", F.lit(turn)).alias("order"), "id", "class")
-        mixed_buckets = (
-            placed.groupBy("bucket")
-            .agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count(F.lit(1)).alias("n"), F.min(order).alias("hub"))
-            .where("low != high")
-        )
-        open_members = cut_lineage(placed.join(mixed_buckets.select("bucket", "n", "hub"), "bucket"))
-        few = open_members.where(F.col("n") <= FEW).select("bucket", "id", "class")
-        other = few.select("bucket", F.col("id").alias("b"), F.col("class").alias("class_b"))
-        close = few.join(other, "bucket").where("id > b and class != class_b").select(F.col("id").alias("a"), "b")
-        many = open_members.where((F.col("n") > FEW) & (F.col("class") != F.col("hub.class")))
-        far = many.select(F.greatest("id", "hub.id").alias("a"), F.least("id", "hub.id").alias("b"))
-        pairs = cut_lineage(close.unionByName(far).distinct().join(tried, ["a", "b"], "left_anti"))
-        if pairs.isEmpty():
-            break
-        found = cut_lineage(_linked(pairs, runs, similarity))
-        if found.isEmpty():
-            break
-        tried, links = tried.unionByName(pairs), links.unionByName(found)
-    return classes
+    texts = documents.where("id is not null")
+    bands = cut_lineage(_by_text(texts, "array<long>", _bands))
+    members = bands.select("id", F.posexplode("value")).select("id", F.xxhash64("pos", "col").alias("bucket"))
+    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = cut_lineage(members.join(shared, "bucket"))
+    weights = members.groupBy("id").agg(F.sum("n").alias("weight"))
+    members = cut_lineage(members.join(weights, "id"))
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("weight"), "id"))
+    central = members.withColumn("place", place).where(F.col("place") <= CENTRAL)
+    central = cut_lineage(central.select("bucket", "place", F.struct("weight", "id").alias("hub")))
+    runs = _by_text(texts, "binary", _small_runs).withColumnRenamed("value", "runs")
+    runs = cut_lineage(runs.join(weights.select("id"), "id", "left_semi"))
+
+    # First each text with the most central one that it meets.
+    first = members.join(central.where("place = 1"), "bucket").groupBy("id").agg(F.max("hub").alias("hub"))
+    tried = cut_lineage(first.select("id", F.col("hub.id").alias("hub")).where("id != hub"))
+    near = cut_lineage(_linked(tried.select(F.col("id").alias("a"), F.col("hub").alias("b")), runs, similarity))
+
+    # Then texts that are not both near the same central one, or one near the other.
+    placed = members.select("bucket", "id", "n").join(near.select(F.col("a").alias("id"), F.col("b").alias("class")), "id", "left")
+    placed = placed.withColumn("class", F.coalesce("class", "id"))
+    several = placed.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
+    placed = cut_lineage(placed.join(several.select("bucket"), "bucket", "left_semi"))
+    few = placed.where(F.col("n") <= FEW).select("bucket", F.col("id").alias("b"), F.col("class").alias("class_b"))
+    hubs = placed.where(F.col("n") > FEW).join(central.select("bucket", F.col("hub.id").alias("id")), ["bucket", "id"])
+    others = few.unionByName(hubs.select("bucket", F.col("id").alias("b"), F.col("class").alias("class_b")))
+    pairs = placed.join(others, "bucket").where("class != class_b")
+    pairs = cut_lineage(pairs.select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct())
+    return _components(near.unionByName(_linked(pairs, runs, similarity)))
 
 
 def near_copies(documents: DataFrame, similarity: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
