@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rebound.llm.tokens import token_ids
+from rebound.session import cut_lineage
 
 #: Lengths whose sums are taken together first, so that no task sees the whole histogram.
 BLOCK = 1024
@@ -45,6 +46,7 @@ def length_histogram(documents: DataFrame, vocabulary: str, text: str = "text")
     A null or empty text has length 0. No documents give no rows. Other columns are ignored.
     """
     counts = encoded_lengths(documents, vocabulary, text).groupBy("length").agg(F.sum("n").alias("documents"))
+    counts = cut_lineage(counts)  # read twice below
     counts = counts.withColumns(
         {"_tokens": F.col("length") * F.col("documents"), "_block": F.floor(F.col("length") / BLOCK)}
     )
