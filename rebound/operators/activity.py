@@ -58,16 +58,14 @@ def tracked_vessels(activity: DataFrame) -> DataFrame:
 def consecutive_positions(df: DataFrame, key: str, name: str = "position") -> DataFrame:
     """Add the 1-based position of each row in ascending ``key`` order (keys distinct).
 
-    The sorted, range-partitioned rows are materialised once so that the partition sizes and
-    the numbering read the same rows. Only one count per partition is broadcast back.
+    The id of row i of partition p is (p << 33) + i. It is taken while the rows are in order and
+    written with them, as files come back in another order. Only one count per partition is
+    broadcast back.
     """
-    ordered = cut_lineage(df.repartitionByRange(key).sortWithinPartitions(key))
-    # The id of row i of partition p is (p << 33) + i, so the in-partition offset needs no
-    # shuffle; both uses below read the same materialised partitions.
-    pid = F.spark_partition_id().cast("long")
-    numbered = ordered.withColumns(
-        {"_part": pid, "_offset": F.monotonically_increasing_id() - F.shiftleft(pid, 33) + 1}
-    )
+    ordered = df.repartitionByRange(key).sortWithinPartitions(key)
+    ordered = cut_lineage(ordered.withColumn("_id", F.monotonically_increasing_id()))
+    part = F.shiftright("_id", 33)
+    numbered = ordered.withColumns({"_part": part, "_offset": F.col("_id") - F.shiftleft(part, 33) + 1}).drop("_id")
     sizes = numbered.groupBy("_part").agg(F.max("_offset").alias("_n"))
     # One row per partition: the running total over it is tiny and bounded.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

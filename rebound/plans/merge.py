@@ -1,24 +1,25 @@
-"""Keep the year-partitioned vessel-day table current as reports keep arriving.
-
-Reports are taken in arrival batches, one per UTC date of ``received_at``, oldest first, and
-their hours are added to the ``(date, vessel_rnpa)`` row of their own ``datetime``, however
-late they come. Only the year partitions a batch touches are rewritten (dynamic partition
-overwrite).
-
-Exactly-once bookkeeping lives in the data itself: every row of a year partition carries
-``merged_through``, the last arrival batch folded into that partition. A batch is only added
-to partitions whose mark is older than the batch, so re-running a batch, or resuming after a
-stop in the middle of a commit (when some partitions were replaced and others not yet), never
-counts a report twice. Each call also appends the batches it folded in to ``_batches``.
+"""Keep the vessel-day table current as reports keep arriving.
+
+Reports are folded in by batch: one UTC day of ``received_at``, or one micro-batch of a stream. A
+table has three parts:
+
+* ``batches``: what each batch adds, as hours per vessel-day, by year and month of activity;
+* ``vessel_days``: the sums over all batches, by the same years and months;
+* ``done``: the batches folded in so far.
+
+Folding in a batch again replaces what it added, and the months it touches are added up anew. So
+a batch that was folded in half, or that has grown since, ends up right, and no report counts twice.
+Months that a batch doesn't touch are neither read nor written.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rebound.config import StudyConfig, TOTAL
 from rebound.functions.columns import calendar_parts, utc_date
@@ -26,106 +27,99 @@ from rebound.operators.activity import ACTIVITY_COLUMNS, moving_pings
 from rebound.session import cut_lineage
 from rebound.sources import stages
 
-MARK = "merged_through"
+#: The batch of reports that have no arrival time.
+NO_ARRIVAL = "unknown"
+MONTH = ("year", "month")
 
+_DAYS = T.StructType().add("date", "date").add("vessel_rnpa", "string").add("hours", "double")
+TABLE_SCHEMA = T.StructType([*_DAYS]).add("year", "integer").add("month", "integer")
+BATCH_SCHEMA = T.StructType([*TABLE_SCHEMA]).add("batch", "string")
+DONE_SCHEMA = T.StructType().add("batch", "string").add("n_reports", "long").add("version", "string")
 
-def _table_exists(spark: SparkSession, table: str) -> bool:
-    return any(n.startswith("year=") for n in stages.list_names(spark, table))
+
+def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    if not stages.path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_vessel_days(spark: SparkSession, table: str) -> DataFrame:
     """The stored vessel-day table with its calendar columns, as ``daily_activity`` returns it."""
-    stored = spark.read.parquet(table)
-    return calendar_parts(stored.drop("year")).select(*ACTIVITY_COLUMNS)
+    stored = _read(spark, f"{table}/vessel_days", TABLE_SCHEMA).select("date", "vessel_rnpa", "hours")
+    return calendar_parts(stored).select(*ACTIVITY_COLUMNS)
 
 
-def partition_marks(spark: SparkSession, table: str) -> DataFrame | None:
-    """One row per year partition with the last batch folded into it (bounded by the calendar)."""
-    if not _table_exists(spark, table):
-        return None
-    return spark.read.parquet(table).groupBy("year").agg(F.max(MARK).alias("_mark"))
+def _write(rows: DataFrame, path: str, keys: tuple[str, ...]) -> None:
+    """Replace the partitions that ``rows`` has; the others stay."""
+    spread = rows.repartition(*keys, F.pmod(F.xxhash64("vessel_rnpa", "date"), F.lit(16)))
+    spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
 
 
-def upsert_partitions(spark: SparkSession, table: str, changes: DataFrame, mode: str) -> None:
-    """Fold ``changes`` (date, vessel_rnpa, hours, year, merged_through) into the table.
+def fold(spark: SparkSession, table: str, moving: DataFrame) -> DataFrame:
+    """Fold moving reports, each with its ``batch``, into the table; return batches and their reports.
 
-    ``mode="add"`` adds hours to existing rows (null only when both sides are null);
-    ``mode="replace"`` takes the new value. Keys compare null-safely, so the null-key group of
-    a day is one row. Every row of a rewritten partition gets the partition's newest mark.
+    All reports of these batches must be there, as what a batch added before is replaced.
     """
-    if _table_exists(spark, table):
-        years = [r[0] for r in changes.select("year").distinct().collect()]  # at most one per calendar year
-        old = spark.read.parquet(table).where(F.col("year").isin(years)).alias("o")
-        new = changes.alias("n")
-        keys = (F.col("o.date") == F.col("n.date")) & F.col("o.vessel_rnpa").eqNullSafe(F.col("n.vessel_rnpa"))
-        both = old.join(new, keys, "full")
-        o_h, n_h = F.col("o.hours"), F.col("n.hours")
-        if mode == "add":
-            hours = F.when(o_h.isNull() & n_h.isNull(), F.lit(None).cast("double")).otherwise(
-                F.coalesce(o_h, F.lit(0.0)) + F.coalesce(n_h, F.lit(0.0))
-            )
-        else:
-            hours = F.when(F.col("n.date").isNotNull(), n_h).otherwise(o_h)
-        merged = both.select(
-            F.coalesce("n.date", "o.date").alias("date"),
-            F.when(F.col("n.date").isNotNull(), F.col("n.vessel_rnpa")).otherwise(F.col("o.vessel_rnpa")).alias("vessel_rnpa"),
-            hours.alias("hours"),
-            F.coalesce("n.year", "o.year").alias("year"),
-        )
-    else:
-        merged = changes.select("date", "vessel_rnpa", "hours", "year")
-    # The new mark of a rewritten partition is the newest batch among its changes; one row per
-    # calendar year, so broadcasting it back is bounded by design.
-    marks = changes.groupBy("year").agg(F.max(MARK).alias(MARK))
-    out = cut_lineage(merged.join(F.broadcast(marks), "year", "inner"))
-    (
-        out.select("date", "vessel_rnpa", "hours", MARK, "year")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year")
-        .parquet(table)
+    sums = cut_lineage(
+        moving.groupBy("batch", "date", "vessel_rnpa")
+        .agg(F.sum("hours").alias("hours"), F.count(F.lit(1)).alias("n"))
+        .withColumns({"year": F.year("date"), "month": F.month("date")})
     )
+    months = sums.select(*MONTH).distinct().collect()  # at most one row per calendar month
+    if months:
+        _write(sums.select(*BATCH_SCHEMA.names), f"{table}/batches", (*MONTH, "batch"))
+        touched = functools.reduce(lambda a, b: a | b, ((F.col("year") == y) & (F.col("month") == m) for y, m in months))
+        parts = _read(spark, f"{table}/batches", BATCH_SCHEMA).where(touched)
+        totals = parts.groupBy("date", "vessel_rnpa", *MONTH).agg(F.sum("hours").alias("hours"))
+        _write(totals.select(*TABLE_SCHEMA.names), f"{table}/vessel_days", MONTH)
+    return sums.groupBy("batch").agg(F.sum("n").alias("n_reports"))
+
+
+def done_batches(spark: SparkSession, table: str) -> DataFrame:
+    """Batches folded in so far, with the reports each of them had when it was last folded in."""
+    last = F.max_by("n_reports", "version").alias("n_reports")
+    return _read(spark, f"{table}/done", DONE_SCHEMA).groupBy("batch").agg(last)
+
+
+def _midnight(day: dt.date) -> dt.datetime:
+    return dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+
+
+def pending_reports(
+    spark: SparkSession, pings: DataFrame, table: str, since: dt.date | None = None, until: dt.date | None = None
+) -> DataFrame:
+    """Reports that arrived from the last recorded day on, which may have gone on since.
+
+    Both bounds are literals, so they reach the Parquet scan and older files are skipped.
+    """
+    if since is None:
+        last = done_batches(spark, table).where(F.col("batch") != NO_ARRIVAL).agg(F.max("batch")).first()[0]
+        since = dt.date.fromisoformat(last) if last else None
+    arrived = F.col("received_at")
+    if since is not None:
+        pings = pings.where(arrived.isNull() | (arrived >= F.lit(_midnight(since))))
+    if until is not None:
+        pings = pings.where(arrived.isNull() | (arrived < F.lit(_midnight(until + dt.timedelta(days=1)))))
+    return pings
 
 
 def merge_arrivals(
     spark: SparkSession,
     pings: DataFrame,
     table: str,
+    since: dt.date | None = None,
     until: dt.date | None = None,
     config: StudyConfig = TOTAL,
 ) -> DataFrame:
-    """Fold every arrival batch not yet merged, up to the UTC arrival date ``until``, into the
-    vessel-day table at ``table``; return the batches folded in (batch date, reports)."""
-    moving = moving_pings(pings, config).withColumn("_batch", F.unix_date(utc_date("received_at")).cast("long"))
-    moving = moving.where(F.col("_batch").isNotNull())
-    if until is not None:
-        moving = moving.where(F.col("_batch") <= F.unix_date(F.lit(until)))
-    moving = moving.withColumn("year", F.year("date").cast("int"))
-    marks = partition_marks(spark, table)
-    if marks is not None:
-        # One row per calendar year: a broadcast bounded by design.
-        moving = moving.join(F.broadcast(marks), "year", "left").where(
-            F.col("_mark").isNull() | (F.col("_batch") > F.col("_mark"))
-        )
-    # Reports reduced to one row per vessel-day and batch before anything is reused.
-    per_batch = cut_lineage(
-        moving.groupBy("year", "date", "vessel_rnpa", "_batch").agg(
-            F.sum("hours").alias("hours"), F.count(F.lit(1)).alias("_n")
-        )
-    )
-    changes = per_batch.groupBy("year", "date", "vessel_rnpa").agg(
-        F.sum("hours").alias("hours"), F.max("_batch").alias(MARK)
-    )
-    batches = per_batch.groupBy("_batch").agg(F.sum("_n").alias("n_reports")).select(
-        F.date_from_unix_date(F.col("_batch").cast("int")).alias("batch_date"), "n_reports"
-    )
-    if per_batch.limit(1).count() == 0:
-        return batches
-    upsert_partitions(spark, table, changes, "add")
-    batches.write.mode("append").parquet(f"{table}/_batches/{uuid.uuid4().hex}")
-    return batches
-
+    """Fold all arrival days from ``since`` to ``until`` into the table at ``table``; return these batches.
 
-def done_batches(spark: SparkSession, table: str) -> DataFrame:
-    """Arrival batches recorded as merged, with the reports each contributed."""
-    return spark.read.parquet(f"{table}/_batches/*").groupBy("batch_date").agg(F.sum("n_reports").alias("n_reports"))
+    Without ``since``, that is the last day folded in and all later ones. Reports without an
+    arrival time are a batch of their own, which every call folds in anew.
+    """
+    moving = moving_pings(pending_reports(spark, pings, table, since, until), config)
+    batch = F.coalesce(utc_date("received_at").cast("string"), F.lit(NO_ARRIVAL))
+    found = fold(spark, table, moving.withColumn("batch", batch))
+    # Recorded last: after a stop, the next call starts with the same day again.
+    version = stages.new_version()
+    found.withColumn("version", F.lit(version)).write.mode("append").parquet(f"{table}/done")
+    return found

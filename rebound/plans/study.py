@@ -3,8 +3,8 @@
 ``Study`` wires the operators together: every attribute is a DataFrame plan, and only the
 tables that feed several later steps are written once when first used. ``run_study`` executes
 the stages in order,
-writes each one as a stage table that readers only see complete, and on a rerun resumes at
-the first stage that has no complete version.
+writes each one as a stage table that readers only see complete, and after a stop goes on at the
+first unfinished stage.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from rebound.operators import recovery as rec
 from rebound.operators import vessels as ves
 from rebound.session import cut_lineage
 from rebound.sources import stages
-from rebound.sources.tables import read_inputs
+from rebound.sources.tables import STUDY_TABLES, read_inputs, table_files
 
 
 class Study:
@@ -135,11 +135,14 @@ def run_study(
 ) -> StudyRun:
     """Run the whole study from the input folder ``root``, staging every step in ``work_dir``.
 
-    A stage already complete in ``work_dir`` is not run again; each stage reads its inputs
-    from the stage tables before it, so a rerun after a stop continues where the last one
-    ended and returns the same rows. ``stop_after`` ends the run after the named stage.
+    Each stage reads its inputs from the stage tables before it. A run that stopped goes on at its
+    first unfinished stage, if the input files are still the same. Otherwise all stages run
+    again, and each replaces its version before once it is complete. ``stop_after`` ends the
+    run after the named stage.
     """
     pings, registry, raw_landings = read_inputs(spark, root)
+    inputs = stages.fingerprint(spark, [f for name in STUDY_TABLES for f in table_files(spark, root, name)])
+    began = stages.begin_run(spark, work_dir, inputs)
 
     def load(layer: str, name: str) -> DataFrame:
         return stages.load_stage(spark, work_dir, layer, name)
@@ -171,12 +174,14 @@ def run_study(
 
     ran: list[str] = []
     for layer, name, parts in STAGES:
-        if not stages.stage_done(spark, work_dir, layer, name):
+        if not stages.stage_done(spark, work_dir, layer, name, since=began):
             stages.save_stage(build(name), work_dir, layer, name, parts)
             ran.append(name)
         if stop_after == name:
             break
-    done = all(stages.stage_done(spark, work_dir, layer, name) for layer, name, _ in STAGES[-2:])
+    done = all(stages.stage_done(spark, work_dir, layer, name, since=began) for layer, name, _ in STAGES)
+    if done:
+        stages.end_run(spark, work_dir, began, inputs)
     return StudyRun(
         work_dir=work_dir,
         recovery_total=load("output", "recovery_total") if done else None,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,19 +32,29 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
-def work_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared checkpoint folder.
-
-    Stage tables, stream checkpoints and sink tables of a run live there, so they survive
-    the loss of any executor and are visible to every node.
-    """
+def _shared_root(spark: SparkSession) -> str:
     root = checkpoint_root(spark)
     if not root:
         raise RuntimeError(
             "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder "
             "before running jobs that keep state"
         )
-    return f"{root.rstrip('/')}/rebound/{job}/{uuid.uuid4().hex}"
+    return root.rstrip("/")
+
+
+def work_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` under the shared checkpoint folder.
+
+    Stream checkpoints and sink tables of a run live there, so they survive the loss of any
+    executor and are visible to every node.
+    """
+    return f"{_shared_root(spark)}/rebound/{job}/{uuid.uuid4().hex}"
+
+
+def job_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The lasting folder of ``job`` over the inputs at ``source``: the same in every call, so that
+    a later run finds and replaces what an earlier one left."""
+    return f"{_shared_root(spark)}/rebound/{job}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -5,7 +5,11 @@ version folder ``v=<number>``; Spark's job commit writes ``_SUCCESS`` into it on
 tasks have committed, so a reader that resolves the newest version holding ``_SUCCESS`` never
 sees a partly written stage, and a write that stopped half way is simply ignored. Older
 versions stay in place for readers that already hold them; removing them is a retention
-task for the table owner.
+task for the table owner. The schema lies beside each version, so a stage without rows can be read
+like any other.
+
+A run of several stages is a marker under ``<root>/runs``. It holds when the run began and on what
+inputs, so that a later call can tell an unfinished run on the same inputs from a new one.
 
 Paths may be on any Hadoop file system (HDFS, object stores, local disk); file listings
 go through the Hadoop ``FileSystem`` of the session.
@@ -13,9 +17,12 @@ go through the Hadoop ``FileSystem`` of the session.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 SUCCESS = "_SUCCESS"
 
@@ -39,10 +46,32 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file (creating a new file is atomic on Hadoop file systems)."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file (creating a new file is atomic on Hadoop file systems)."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
     fs, p = _fs(spark, path)
-    fs.create(p, True).close()
+    stream = fs.open(p)
+    text = spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return text
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Changes when a file under ``paths`` is added, removed or written anew."""
+    found = []
+    for path in paths:
+        fs, p = _fs(spark, path)
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:16]
 
 
 def stage_path(root: str, layer: str, name: str) -> str:
@@ -78,7 +107,9 @@ def save_stage(
 
     The previous version stays readable until this one has fully committed.
     """
-    path = f"{stage_path(root, layer, name)}/{new_version()}"
+    version = new_version()
+    path = f"{stage_path(root, layer, name)}/{version}"
+    write_text(df.sparkSession, f"{stage_path(root, layer, name)}/_schema-{version}", df.schema.json())
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -86,8 +117,19 @@ def save_stage(
     return path
 
 
-def stage_done(spark: SparkSession, root: str, layer: str, name: str) -> bool:
-    return latest_version_path(spark, root, layer, name) is not None
+def publish(spark: SparkSession, path: str, name: str) -> str:
+    """Make catalog table ``name`` show the Parquet files at ``path``, and return the name.
+
+    The table only points there: what it showed before stays where it is.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source="parquet")
+    return name
+
+
+def stage_done(spark: SparkSession, root: str, layer: str, name: str, since: str = "") -> bool:
+    """Whether a version as new as ``since``, or newer, is complete."""
+    return any(v >= since for v in committed_versions(spark, root, layer, name))
 
 
 def load_stage(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
@@ -95,4 +137,26 @@ def load_stage(spark: SparkSession, root: str, layer: str, name: str) -> DataFra
     path = latest_version_path(spark, root, layer, name)
     if path is None:
         raise FileNotFoundError(f"stage {layer}/{name} has no complete version under {root}")
-    return spark.read.parquet(path)
+    base, _, version = path.rpartition("/")
+    schema = T.StructType.fromJson(json.loads(read_text(spark, f"{base}/_schema-{version}")))
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+def begin_run(spark: SparkSession, root: str, inputs: str) -> str:
+    """The version from which on stages belong to this run.
+
+    That is where the last run began if it had the same inputs and didn't end, else now.
+    """
+    runs = list_names(spark, f"{root}/runs")
+    started = [r for r in runs if not r.startswith("ended-")]
+    if started:
+        version, _, before = started[-1].rpartition("-")
+        if before == inputs and f"ended-{started[-1]}" not in runs:
+            return version
+    version = new_version()
+    write_text(spark, f"{root}/runs/{version}-{inputs}", "")
+    return version
+
+
+def end_run(spark: SparkSession, root: str, version: str, inputs: str) -> None:
+    write_text(spark, f"{root}/runs/ended-{version}-{inputs}", "")

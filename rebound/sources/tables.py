@@ -56,7 +56,17 @@ LANDINGS_SCHEMA = T.StructType(
     ]
 )
 
-SCHEMAS = {"pings": PINGS_SCHEMA, "registry": REGISTRY_SCHEMA, "raw_landings": LANDINGS_SCHEMA}
+TRIPS_SCHEMA = T.StructType(
+    [
+        T.StructField("vessel_rnpa", T.StringType()),
+        T.StructField("departed_at", T.TimestampType()),
+        T.StructField("returned_at", T.TimestampType()),
+    ]
+)
+
+SCHEMAS = {"pings": PINGS_SCHEMA, "registry": REGISTRY_SCHEMA, "raw_landings": LANDINGS_SCHEMA, "trips": TRIPS_SCHEMA}
+# The tables that every study reads.
+STUDY_TABLES = ("pings", "registry", "raw_landings")
 
 # Columns a study cannot run without; the others are carried through when present.
 REQUIRED = {
@@ -66,8 +76,15 @@ REQUIRED = {
         "finfish", "sardine", "shark", "shrimp", "tuna", "others",
     ),
     "raw_landings": ("vessel_rnpa", "year", "main_species_group", "landed_weight", "live_weight", "value"),
+    "trips": ("vessel_rnpa", "departed_at", "returned_at"),
 }
 
+# Further columns whose names hold this text are carried through as they are stored.
+CARRIED = {"registry": "vesse"}
+
+# A study's inputs are tables of a catalog schema if their place starts with this.
+CATALOG = "catalog:"
+
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
@@ -88,7 +105,8 @@ def _compatible(stored: T.DataType, declared: T.DataType) -> bool:
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Check ``df`` against the declared schema of table ``name`` and cast it to that schema.
 
-    Missing optional columns come back as nulls; extra columns are dropped.
+    Missing optional columns come back as nulls; extra columns are dropped, unless
+    ``CARRIED`` names them.
     """
     declared = SCHEMAS[name]
     stored = {f.name: f.dataType for f in df.schema.fields}
@@ -110,6 +128,8 @@ def conform(df: DataFrame, name: str) -> DataFrame:
             cols.append(F.col(f.name))
         else:
             cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+    if name in CARRIED:
+        cols += [F.col(f"`{c}`") for c in stored if c not in declared.names and CARRIED[name] in c.lower()]
     return df.select(*cols)
 
 
@@ -119,10 +139,20 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read input table ``name`` (``pings``, ``registry`` or ``raw_landings``) from ``root``."""
+    """Read input table ``name`` (``pings``, ``registry``, ``raw_landings`` or ``trips``) from ``root``: a folder of
+    Parquet tables, or ``catalog:`` and the name of a catalog schema."""
+    if root.startswith(CATALOG):
+        return conform(spark.table(f"{root.removeprefix(CATALOG)}.{name}"), name)
     return conform(spark.read.parquet(table_path(root, name)), name)
 
 
+def table_files(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Folders or files that hold input table ``name``."""
+    if root.startswith(CATALOG):
+        return sorted({os.path.dirname(f) for f in read_table(spark, root, name).inputFiles()})
+    return [table_path(root, name)]
+
+
 def read_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The three inputs of a study: pings, registry and raw landings."""
     return (

@@ -1,20 +1,14 @@
 """Vessel-day hours and fleet effort maintained continuously from the position feed.
 
-The feed is a folder that receives Parquet files of reports in arrival order. The stream
-itself keeps no state: reports may arrive months late and none may be dropped, so a
-streaming aggregation would have to hold every vessel-day ever seen, with no watermark to
-bound it. Instead each micro-batch is reduced to one row per vessel-day (map-side partial
-sums) and a ``foreachBatch`` sink adds those hours to the year-partitioned vessel-day table,
-rewriting only the partitions the batch touches.
-
-Exactly-once bookkeeping is the one the incremental merge uses: every row of a year
-partition carries ``merged_through``, here the last micro-batch id folded into it. A
-partition whose mark is at or past the batch id already holds the batch, so a micro-batch
-replayed after a restart from the checkpoint, or one whose commit stopped with only some
-partitions replaced, is added only where it is missing. A vessel-day table belongs to the
-checkpoint that fills it. The fleet job then recomputes the daily effort of the years the
-batch touched from the stored vessel-days, so the yearly vessel counts always reflect the
-data seen so far.
+The feed is a folder that receives Parquet files of reports in arrival order. The stream itself keeps no
+state: reports may arrive months late and none may be dropped, so a streaming aggregation would
+have to hold every vessel-day ever seen. Instead, a ``foreachBatch`` sink folds each micro-batch into
+the vessel-day table (see ``plans.merge``), which rewrites only the months that the batch touches.
+A micro-batch that is replayed after a restart replaces what it added before, so nothing counts
+twice. A table belongs to the checkpoint that fills it.
+
+The fleet job then brings the daily effort of the touched years up to date. Every day of a year is
+divided by that year's vessel count, so a new vessel changes them all.
 """
 
 from __future__ import annotations
@@ -25,10 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebound.config import StudyConfig, TOTAL
-from rebound.operators.activity import moving_pings, vessel_day_hours
+from rebound.operators.activity import moving_pings
 from rebound.operators.effort import EFFORT_COLUMNS, daily_effort, vessel_day_effort
-from rebound.plans.merge import MARK, partition_marks, read_vessel_days, upsert_partitions
-from rebound.session import cut_lineage
+from rebound.plans.merge import fold, read_vessel_days
+from rebound.sources.stages import path_exists
 from rebound.sources.tables import PINGS_SCHEMA, conform
 
 
@@ -43,26 +37,11 @@ def report_stream(
 
 
 def store_report_batch(spark: SparkSession, table: str, reports: DataFrame, batch_id: int) -> list[int]:
-    """Add one micro-batch of moving reports to the vessel-day table at ``table``.
-
-    Returns every year the batch touches, including partitions skipped because their mark
-    shows they already hold this batch, so that downstream tables of those years can be
-    brought up to date after a replay.
-    """
-    sums = cut_lineage(
-        vessel_day_hours(reports).withColumns(
-            {"year": F.year("date").cast("int"), MARK: F.lit(batch_id).cast("long")}
-        )
-    )
-    years = [r[0] for r in sums.select("year").distinct().collect()]  # one per calendar year
-    marks = partition_marks(spark, table)
-    if marks is not None:
-        # One row per calendar year: a broadcast bounded by design.
-        sums = sums.join(F.broadcast(marks), "year", "left").where(
-            F.col("_mark").isNull() | (F.col("_mark") < F.lit(batch_id))
-        ).drop("_mark")
-    if years:
-        upsert_partitions(spark, table, sums, "add")
+    """Fold one micro-batch of moving reports into the table at ``table``; return the years it touches."""
+    reports = reports.withColumn("batch", F.lit(str(batch_id)))
+    # One value per calendar year.
+    years = [r[0] for r in reports.select(F.year("date")).distinct().collect()]
+    fold(spark, table, reports)
     return years
 
 
@@ -127,5 +106,8 @@ def run_fleet_effort_stream(
 
 
 def read_effort(spark: SparkSession, effort_table: str, by: Sequence[str] = ("species_group",)) -> DataFrame:
-    """The stored daily effort table in its published column order."""
+    """The stored daily effort table in its published column order; no rows before the first report."""
+    if not path_exists(spark, effort_table):
+        kinds = {"date": "date", "yday": "int", "year": "int", "month": "int", "n_vessels": "long"}
+        return spark.createDataFrame([], ", ".join(f"{c} {kinds.get(c, 'string' if c in by else 'double')}" for c in (*by, *EFFORT_COLUMNS)))
     return spark.read.parquet(effort_table).select(*by, *EFFORT_COLUMNS)

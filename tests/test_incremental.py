@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rebound.operators.activity import daily_activity, moving_pings
-from rebound.plans.merge import done_batches, merge_arrivals, read_vessel_days, upsert_partitions
+from rebound.plans.merge import done_batches, fold, merge_arrivals, pending_reports, read_vessel_days
 from rebound.sources.tables import PINGS_SCHEMA
 from rebound.streaming.activity_stream import run_vessel_day_stream, store_report_batch
 from tests.conftest import assert_same_rows
@@ -68,20 +68,53 @@ def test_replaying_merges_counts_nothing_twice(spark):
 
 
 def test_resume_after_partial_commit(spark):
-    """A stop after one year partition of a batch was replaced, but before the other."""
+    """A stop after some months were brought up to date, and before the batches were recorded."""
     pings = _pings(spark)
     table = f"{_folder()}/vessel_days"
     merge_arrivals(spark, pings, table, until=dt.date(2020, 1, 1))
-    # Simulate the half-finished commit of every later batch: only the 2023 partition landed.
-    later = pings.where(F.col("vessel_rnpa") == "c").where(F.col("speed") > 0)
-    changes = daily_activity(later).select(
-        "date", "vessel_rnpa", "hours", "year", F.lit(19358).cast("long").alias("merged_through")
-    )
-    upsert_partitions(spark, table, changes, "add")
+    batch = F.to_date("received_at").cast("string")
+    fold(spark, table, moving_pings(pings.where("vessel_rnpa = 'c'")).withColumn("batch", batch))
     merge_arrivals(spark, pings, table)
     assert_same_rows(read_vessel_days(spark, table).collect(), daily_activity(pings).collect())
 
 
+def test_merge_takes_reports_of_a_day_it_has_merged_before(spark):
+    pings = _pings(spark)
+    table = f"{_folder()}/vessel_days"
+    early = pings.where((F.col("received_at") < F.lit(_ts(2020, 3, 1, 13))) | (F.col("vessel_rnpa") == "b"))
+    merge_arrivals(spark, early, table, until=dt.date(2020, 3, 1))
+    merge_arrivals(spark, pings, table)
+    assert_same_rows(read_vessel_days(spark, table).collect(), daily_activity(pings).collect())
+    assert done_batches(spark, table).where("batch = '2020-03-01'").first().n_reports == 2
+
+
+def test_merge_takes_reports_without_an_arrival_time(spark):
+    pings = _pings(spark)
+    lost = pings.withColumn("received_at", F.when(F.col("vessel_rnpa") != "a", F.col("received_at")))
+    table = f"{_folder()}/vessel_days"
+    for until in (dt.date(2020, 3, 1), None, None):
+        merge_arrivals(spark, lost, table, until=until)
+    assert_same_rows(read_vessel_days(spark, table).collect(), daily_activity(pings).collect())
+
+
+def test_merge_of_nothing_gives_an_empty_table(spark):
+    idle = _pings(spark).where("speed = 0")
+    table = f"{_folder()}/vessel_days"
+    assert read_vessel_days(spark, table).count() == 0
+    merge_arrivals(spark, idle, table)
+    stored = read_vessel_days(spark, table)
+    assert stored.count() == 0 and stored.schema == daily_activity(idle).schema
+
+
+def test_merge_reads_only_files_from_the_last_day_on(spark):
+    folder = _folder()
+    _pings(spark).write.parquet(f"{folder}/pings")
+    pings, table = spark.read.parquet(f"{folder}/pings"), f"{folder}/vessel_days"
+    merge_arrivals(spark, pings, table, until=dt.date(2020, 4, 30))
+    plan = pending_reports(spark, pings, table)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(received_at,2020-04-02" in plan
+
+
 def test_stream_restart_from_checkpoint(spark):
     pings = _pings(spark)
     base = _folder()
