@@ -76,6 +76,16 @@ class StudyConfig:
     # Relative tolerance under which a design column counts as a linear combination of
     # the columns before it.
     collinearity_tol: float = 1e-7
+    # Lag of the covariance estimate, or None for the fourth root of the number of days.
+    hac_lag: int | None = None
+    # Whether the covariance is scaled up for small samples.
+    hac_small_sample: bool = True
+    # Models whose covariance is computed: "chosen" for those of lowest AIC, or "all".
+    covariance: str = "chosen"
+    # Half the width of the band around a fitted curve, in standard errors.
+    band_width: float = 1.0
+    # Of models with equal AIC, keep "all" or the one with the "fewest" knots.
+    ties: str = "all"
     excluded_owner: str = EXCLUDED_OWNER
     study_fleet: str = STUDY_FLEET
     permit_flags: tuple[str, ...] = PERMIT_FLAGS

@@ -5,7 +5,7 @@ pre and post sides, and each side is fitted once per candidate knot count. Knots
 aggregates. The fits shuffle each panel row once, beside one small row per candidate holding
 its knots, and one Python call per side (through ``applyInPandas``) builds every candidate's
 design and solves it; shipping Spark-built design arrays instead would move each row once per
-candidate, about thirty times the panel's own volume. A side holds at most three arms times
+candidate. A side holds at most three arms times
 the days of one season, so the Python step is bounded per task while the number of series
 (and therefore models) can grow without limit across the cluster. Predictions and their
 standard errors are computed back in Spark from the design expressions, only for the chosen
@@ -118,6 +118,7 @@ def _fitter(key_names: list[str], config: StudyConfig):
     arm_rank = {a: i for i, a in enumerate(ARM_LEVELS)}
     fields = ("status", "nobs", "p", "rss", "tss", "n_times", "lag", "kept", "beta", "vcov")
     tol, intercept = config.collinearity_tol, config.intercept
+    lag, small_sample, every = config.hac_lag, config.hac_small_sample, config.covariance == "all"
 
     def fit_side(pdf: pd.DataFrame) -> pd.DataFrame:
         """All candidate models of one side of one series."""
@@ -133,9 +134,16 @@ def _fitter(key_names: list[str], config: StudyConfig):
         order = np.lexsort((event, arm))  # fixed order: reproducible sums
         arm, event = arm[order], event[order]
         y = obs["kwh"].to_numpy(dtype=float)[order]
-        for k, knots in zip(candidates["knots"], candidates["knot_values"]):
+
+        def fit(knots, covariance: bool) -> dict:
             x = ols.interaction_design(ols.spline_basis(event, np.asarray(knots, dtype=float)), arm, intercept)
-            res = ols.fit_series(x, y, arm, event, tol)
+            return ols.fit_series(x, y, arm, event, tol, lag, small_sample, covariance)
+
+        fits = [fit(knots, every) for knots in candidates["knot_values"]]
+        if not every:
+            for i in ols.lowest_aic(fits):
+                fits[i] = fit(candidates["knot_values"].iloc[i], True)
+        for k, res in zip(candidates["knots"], fits):
             for name in key_names:
                 out[name].append(first[name])
             out["knots"].append(int(k))
@@ -148,7 +156,8 @@ def _fitter(key_names: list[str], config: StudyConfig):
 
 def fit_models(panel: DataFrame, knots: DataFrame, by: Sequence[str] = (), config: StudyConfig = TOTAL) -> DataFrame:
     """One model row per ``(*by, prepost, knots)``: least squares of ``kwh`` on the design
-    over rows with non-null ``kwh``, with kept columns, coefficients and HAC covariance.
+    over rows with non-null ``kwh``, with kept columns, coefficients and HAC covariance (of the
+    models with the lowest AIC of their side, unless the config asks for all).
 
     The fitted panel rows and the candidate rows of ``knots`` travel together, grouped by
     side, and one Python call fits every candidate of a side. The rows are hash-partitioned
@@ -224,9 +233,11 @@ def compare_models(stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def best_models(stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Every model whose AIC equals its side's minimum (ties kept; null AIC never chosen)."""
-    w = Window.partitionBy(*by, "prepost").orderBy(F.asc("AIC"))
+def best_models(stats: DataFrame, by: Sequence[str] = (), config: StudyConfig = TOTAL) -> DataFrame:
+    """Every model whose AIC equals its side's minimum, or of these the one with the fewest knots
+    if the config says so; null AIC is never chosen."""
+    order = [F.asc("AIC"), F.asc("knots")] if config.ties == "fewest" else [F.asc("AIC")]
+    w = Window.partitionBy(*by, "prepost").orderBy(*order)
     return (
         stats.where(F.col("AIC").isNotNull())
         .withColumn("_rank", F.rank().over(w))
@@ -247,24 +258,26 @@ def hac_covariance(models: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ).select(*by, "prepost", "knots", "row_index", (F.col("_c") + 1).cast("int").alias("col_index"), "cov")
 
 
-def _dot(a: Column, b: Column) -> Column:
+def dot(a: Column, b: Column) -> Column:
+    """Dot product of two arrays of numbers."""
     return F.aggregate(F.zip_with(a, b, lambda u, v: u * v), F.lit(0.0), lambda acc, v: acc + v)
 
 
-def predict(design: DataFrame, models: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """In-sample fit ``x.beta`` and its standard error ``sqrt(x'Vx)`` for every design row of
-    a chosen model, including rows left out of the fit because their ``kwh`` is null."""
+def predict(design: DataFrame, models: DataFrame, by: Sequence[str] = (), width: float = 1.0) -> DataFrame:
+    """In-sample fit ``x.beta``, its standard error ``sqrt(x'Vx)`` and a band of ``width`` standard
+    errors to each side, for every design row of a chosen model, including rows left out of the fit
+    because their ``kwh`` is null."""
     chosen = models.select(*by, "prepost", "knots", "kept", "beta", "vcov")
     joined = join_on_keys(design, chosen, [*by, "prepost", "knots"])
     xk = F.transform(F.col("kept"), lambda i: F.col("x")[i])
-    fit = _dot(xk, F.col("beta"))
-    vx = F.transform(F.col("vcov"), lambda row: _dot(row, xk))
-    quad = _dot(xk, vx)
+    fit = dot(xk, F.col("beta"))
+    vx = F.transform(F.col("vcov"), lambda row: dot(row, xk))
+    quad = dot(xk, vx)
     se = F.when(F.col("vcov").isNotNull(), F.sqrt(F.greatest(quad, F.lit(0.0))))
     return joined.withColumns({"fit": nan_to_null(fit), "se_fit_hac": nan_to_null(se)}).withColumns(
         {
-            "lwr_hac": F.col("fit") - F.col("se_fit_hac"),
-            "upr_hac": F.col("fit") + F.col("se_fit_hac"),
+            "lwr_hac": F.col("fit") - width * F.col("se_fit_hac"),
+            "upr_hac": F.col("fit") + width * F.col("se_fit_hac"),
         }
     )
 
@@ -317,10 +330,10 @@ def fit_panel(panel: DataFrame, by: Sequence[str] = (), config: StudyConfig = TO
     knots = spline_knots(panel, by, config)
     models = cut_lineage(model_statistics(fit_models(panel, knots, by, config), config))
     comparison = compare_models(models, by)
-    best = best_models(models, by)
+    best = best_models(models, by, config)
     model_keys = [*by, "prepost", "knots"]
     chosen = join_on_keys(knots, best.select(*model_keys), model_keys, "left_semi")
-    fitted = predict(design_rows(panel, chosen, by, config), best, by).select(*by, *PANEL_COLUMNS, *FIT_COLUMNS)
+    fitted = predict(design_rows(panel, chosen, by, config), best, by, config.band_width).select(*by, *PANEL_COLUMNS, *FIT_COLUMNS)
     return SplineStudy(by, knots, models, comparison, best, fitted, design_rows(panel, knots, by, config))
 
 

@@ -84,25 +84,40 @@ def newey_west_meat(scores: np.ndarray, unit: np.ndarray, t: np.ndarray, n_times
         rows = unit == u
         dense = np.zeros((n_times, p))
         dense[t[rows]] = scores[rows]
-        for l in range(1, lag + 1):
+        for l in range(1, min(lag, n_times - 1) + 1):  # longer lags have no pairs of rows
             gamma = dense[l:].T @ dense[:-l]
             meat += (1.0 - l / (lag + 1.0)) * (gamma + gamma.T)
     return meat
 
 
+def lowest_aic(fits: list[dict]) -> list[int]:
+    """Which fits have the lowest AIC, with those that rounding alone may tell apart."""
+    aic = np.full(len(fits), np.inf)
+    for i, f in enumerate(fits):
+        if f["status"] == "ok":
+            with np.errstate(divide="ignore"):
+                aic[i] = f["nobs"] * (np.log(2 * np.pi * f["rss"] / f["nobs"]) + 1) + 2 * f["p"]
+    least = aic.min(initial=np.inf)
+    near = 1e-9 * max(1.0, abs(least)) if np.isfinite(least) else 0.0
+    return np.flatnonzero((aic <= least + near) & (aic < np.inf)).tolist()
+
+
 def fit_series(
     x: np.ndarray,
     y: np.ndarray,
     unit: np.ndarray,
     time: np.ndarray,
     tol: float = 1e-7,
+    lag: int | None = None,
+    small_sample: bool = True,
+    covariance: bool = True,
 ) -> dict:
     """Least squares of ``y`` on ``x`` with the panel Newey-West covariance of the coefficients.
 
     ``unit`` identifies the panel unit of each row (the arm) and ``time`` its time value (the
     event day). Returns the kept column indices, coefficients, residual and total sums of
-    squares, the number of time periods ``T``, the lag ``L = floor(T ** 0.25)`` and the
-    covariance ``f (X'X)^-1 M (X'X)^-1`` with ``f = (n - 1)/(n - p) * T/(T - 1)``.
+    squares, the number of time periods ``T``, the lag (``floor(T ** 0.25)`` if none is given) and the covariance ``f (X'X)^-1 M (X'X)^-1`` with
+    ``f = (n - 1)/(n - p) * T/(T - 1)``, or 1 without ``small_sample``.
     """
     n = x.shape[0]
     out = {"nobs": n, "p": 0, "status": "ok", "kept": [], "beta": None, "rss": None, "tss": None,
@@ -128,13 +143,13 @@ def fit_series(
     tss = float(((y - y.mean()) ** 2).sum())
     times, t_index = np.unique(time, return_inverse=True)
     n_times = len(times)
-    lag = int(np.floor(n_times ** 0.25))
+    lag = int(np.floor(n_times ** 0.25)) if lag is None else lag
     out.update(beta=beta.tolist(), rss=rss, tss=tss, n_times=n_times, lag=lag)
-    if n_times > 1:
+    if n_times > 1 and covariance:
         r_inv = np.linalg.solve(r, np.eye(p))
         bread = r_inv @ r_inv.T  # (X'X)^-1 from the QR factor
         meat = newey_west_meat(xk * resid[:, None], unit, t_index, n_times, lag)
-        factor = (n - 1) / (n - p) * n_times / (n_times - 1)
+        factor = (n - 1) / (n - p) * n_times / (n_times - 1) if small_sample else 1.0
         vcov = factor * bread @ meat @ bread
         vcov = (vcov + vcov.T) / 2.0
         out["vcov"] = vcov.tolist()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rebound.config import StudyConfig, TOTAL
 from rebound.functions.columns import cap_day, join_on_keys, series_key
-from rebound.operators.models import SplineStudy
+from rebound.operators.models import SplineStudy, dot
 
 RECOVERY_COLUMNS = ("return_date", "duration", "missing_effort", "mean_missing")
 
@@ -83,6 +83,38 @@ def recovery_sensitivity(study: SplineStudy, config: StudyConfig = TOTAL) -> Dat
     )
 
 
+def loss_uncertainty(study: SplineStudy, config: StudyConfig = TOTAL) -> DataFrame:
+    """Lost effort with its standard error and band, and the earliest and latest day of return that the
+    bands of the fitted curve allow. Bands are ``config.band_width`` standard errors wide to each side.
+
+    The loss is minus the sum of fitted values, so its variance is ``s'Vs`` with ``s`` the sum of the
+    design rows.
+    """
+    by, width = list(study.by), config.band_width
+    after = (F.col("grp") == "Diff") & (F.col("prepost") == "post")
+    keys = [*by, "prepost", "knots"]
+    models = study.best.select(*keys, "kept", "vcov")
+    rows = join_on_keys(study.design.where(after), models, keys)
+    kept = rows.select(*by, "vcov", F.transform("kept", lambda i: F.col("x")[i]).alias("x"))
+    # At most one row per day of the season.
+    sums = kept.groupBy(*by).agg(F.first("vcov").alias("vcov"), F.collect_list("x").alias("x"))
+    add = lambda a, b: F.zip_with(a, b, lambda u, v: u + v)
+    zeros = F.transform(F.col("x")[0], lambda _: F.lit(0.0))
+    sums = sums.withColumn("s", F.aggregate("x", zeros, add))
+    variance = dot(F.col("s"), F.transform("vcov", lambda row: dot(row, F.col("s"))))
+    errors = sums.select(*by, F.sqrt(F.greatest(variance, F.lit(0.0))).alias("missing_se"))
+    curve = study.fitted.where(after).groupBy(*by).agg(
+        (-F.sum("fit")).alias("missing_effort"),
+        F.min(F.when(F.col("upr_hac") >= 0, F.col("yday"))).cast("int").alias("return_earliest"),
+        F.min(F.when(F.col("lwr_hac") >= 0, F.col("yday"))).cast("int").alias("return_latest"),
+    )
+    loss, error = F.col("missing_effort"), width * F.col("missing_se")
+    return join_on_keys(curve, errors, by, "left").select(
+        *by, "missing_effort", "missing_se", (loss - error).alias("missing_low"), (loss + error).alias("missing_high"),
+        "return_earliest", "return_latest",
+    )
+
+
 def recovery_observed(panel: DataFrame, by: Sequence[str] = (), config: StudyConfig = TOTAL) -> DataFrame:
     """Model-free metrics from the observed Difference rows (null differences left out);
     the donut days are dropped as in the fits."""

@@ -14,13 +14,13 @@ def ping_quality_report(pings: DataFrame, late_hours: float = 24.0) -> DataFrame
     """Defect counts per stored year: missing values, idle or invalid speed, exact repeats,
     re-sends (copies that differ only in arrival time), late arrivals, year mismatches.
 
-    One shuffle groups the reports by every column except ``received_at``; within a group
-    the row count and the number of distinct arrival times give repeats and re-sends
-    without a second pass over the reports.
+    One shuffle brings the reports of a vessel and time together. All later grouping is by more
+    columns than these, so it needs no other; within a group the row count and the number of
+    distinct arrival times give repeats and re-sends.
     """
     identity = [c for c in pings.columns if c != "received_at"]
     late = (F.unix_micros("received_at") - F.unix_micros("datetime")) > F.lit(int(late_hours * MICROS_PER_HOUR))
-    copies = pings.groupBy(*identity).agg(
+    copies = pings.repartition("vessel_rnpa", "datetime").groupBy(*identity).agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count_distinct("received_at").alias("_arrivals"),
         F.count(F.when(late, 1)).alias("_late"),

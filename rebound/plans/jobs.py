@@ -3,8 +3,8 @@
 ``root`` is a folder holding the input tables ``pings``, ``registry`` and ``raw_landings``
 as Parquet. Jobs whose result is a stage of the study (the vessel-day table, eligible
 vessels, landings, classified vessels, both panels and both fitted tables) also write it as
-a stage table in a fresh folder under the session's checkpoint folder and return the
-written table.
+a stage table under the session's checkpoint folder, in place of the version before, and
+return the written table.
 
 Presets: "total" pools every classified vessel; "fleet" splits by species group, removes
 the eight days around the shock before fitting and counts an absent arm as zero; "by state"
@@ -13,25 +13,29 @@ and "by vessel" use the fleet presets over many small series.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebound.config import FLEET, SERIES, TOTAL
-from rebound.functions.columns import utc_date
+from rebound.functions.columns import join_on_keys
 from rebound.operators import activity as act
+from rebound.operators import changes as chg
 from rebound.operators import effort as eff
+from rebound.operators import feed
 from rebound.operators import landings as land
 from rebound.operators import models as mdl
 from rebound.operators import panel as pnl
 from rebound.operators import recovery as rec
 from rebound.operators import reports as rep
+from rebound.operators import trips as trp
 from rebound.operators import vessels as ves
+from rebound.operators.placebo import placebo_recovery
 from rebound.plans.merge import merge_arrivals, read_vessel_days
 from rebound.plans.study import Study, run_study
-from rebound.session import work_folder
+from rebound.session import cut_lineage, job_folder, work_folder
+from rebound.plans.vintages import compute_vintages
 from rebound.sources import stages
+from rebound.sources.tables import CATALOG, conform, read_inputs, read_table, table_path
 
 GROUP = ("species_group",)
 STATE = ("state",)
@@ -48,10 +52,11 @@ def _single_use(spark: SparkSession, root: str) -> Study:
     return Study.from_folder(spark, root, materialize=False)
 
 
-def _staged(spark: SparkSession, df: DataFrame, job: str, layer: str, name: str, parts=()) -> DataFrame:
-    """Write ``df`` as a stage in a fresh run folder and return the written table."""
-    path = stages.save_stage(df, work_folder(spark, job), layer, name, parts)
-    return spark.read.parquet(path).select(*df.columns)
+def _staged(spark: SparkSession, root: str, df: DataFrame, layer: str, name: str, parts=()) -> DataFrame:
+    """Write ``df`` as the new version of a stage over the inputs at ``root``, and return it."""
+    home = job_folder(spark, "stages", root)
+    stages.save_stage(df, home, layer, name, parts)
+    return stages.load_stage(spark, home, layer, name)
 
 
 # -- vessel-day activity ------------------------------------------------------------------
@@ -59,7 +64,7 @@ def _staged(spark: SparkSession, df: DataFrame, job: str, layer: str, name: str,
 
 def daily_activity(spark: SparkSession, root: str) -> DataFrame:
     """Hours of moving activity per vessel and UTC day, staged partitioned by year."""
-    return _staged(spark, _single_use(spark, root).activity, "daily_activity", "raw", "daily_activity", ("year",))
+    return _staged(spark, root, _single_use(spark, root).activity, "raw", "daily_activity", ("year",))
 
 
 def moving_pings(spark: SparkSession, root: str) -> DataFrame:
@@ -68,20 +73,13 @@ def moving_pings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_activity_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Vessel-day table kept current by merging arrival batches into it, oldest first.
+    """Vessel-day table filled by merging arrival batches into it, as ``daily_activity`` returns it.
 
-    Catches up from an empty table one arrival year at a time (each call folds in every
-    pending daily batch up to the end of that year), then returns the stored table.
+    Starts with an empty table and merges all arrival days so far. A lasting table is kept current by
+    calling ``merge_arrivals`` on it as reports arrive.
     """
-    pings = _study(spark, root).pings
-    table = f"{work_folder(spark, 'daily_activity_merge')}/vessel_days"
-    span = pings.agg(
-        F.min(F.year(utc_date("received_at"))).alias("first"), F.max(F.year(utc_date("received_at"))).alias("last")
-    ).first()
-    if span["first"] is not None:
-        for year in range(span["first"], span["last"] + 1):
-            merge_arrivals(spark, pings, table, until=dt.date(year, 12, 31))
-    merge_arrivals(spark, pings, table)
+    table = f"{work_folder(spark, 'daily_activity_merge')}/table"
+    merge_arrivals(spark, _study(spark, root).pings, table)
     return read_vessel_days(spark, table)
 
 
@@ -125,17 +123,17 @@ def ping_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 def eligible_vessels(spark: SparkSession, root: str) -> DataFrame:
     """Study-fleet registry records with known power and an eligible owner (staged)."""
-    return _staged(spark, _study(spark, root).eligible, "eligible_vessels", "raw", "eligible_vessels")
+    return _staged(spark, root, _study(spark, root).eligible, "raw", "eligible_vessels")
 
 
 def clean_landings(spark: SparkSession, root: str) -> DataFrame:
     """Annual landings per tracked vessel and species group (staged)."""
-    return _staged(spark, _study(spark, root).landings, "clean_landings", "processed", "landings")
+    return _staged(spark, root, _single_use(spark, root).landings, "processed", "landings")
 
 
 def classify_vessels(spark: SparkSession, root: str) -> DataFrame:
     """Species group of every eligible, landing vessel record (staged)."""
-    return _staged(spark, _study(spark, root).vessels, "classify_vessels", "processed", "vessels")
+    return _staged(spark, root, _study(spark, root).vessels, "processed", "vessels")
 
 
 def species_label_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -270,12 +268,12 @@ def monthly_effort_fleet(spark: SparkSession, root: str) -> DataFrame:
 
 def panel_total(spark: SparkSession, root: str) -> DataFrame:
     """Treated, control and difference daily effort around the shock, pooled (staged)."""
-    return _staged(spark, _study(spark, root).panel((), TOTAL), "panel_total", "processed", "panel_total")
+    return _staged(spark, root, _study(spark, root).panel((), TOTAL), "processed", "panel_total")
 
 
 def panel_fleet(spark: SparkSession, root: str) -> DataFrame:
     """Three-arm panel per species group (staged)."""
-    return _staged(spark, _study(spark, root).panel(GROUP, FLEET), "panel_fleet", "processed", "panel_fleet")
+    return _staged(spark, root, _study(spark, root).panel(GROUP, FLEET), "processed", "panel_fleet")
 
 
 def panel_total_weighted(spark: SparkSession, root: str) -> DataFrame:
@@ -346,24 +344,24 @@ def best_models_fleet(spark: SparkSession, root: str) -> DataFrame:
 
 def hac_covariance_total(spark: SparkSession, root: str) -> DataFrame:
     """Newey-West covariance of every candidate model, pooled, in long form."""
-    return _study(spark, root).fits((), TOTAL).covariance_table()
+    return _study(spark, root).fits((), TOTAL.with_(covariance="all")).covariance_table()
 
 
 def hac_covariance_fleet(spark: SparkSession, root: str) -> DataFrame:
     """Newey-West covariance of every candidate model per species group, in long form."""
-    return _study(spark, root).fits(GROUP, FLEET).covariance_table()
+    return _study(spark, root).fits(GROUP, FLEET.with_(covariance="all")).covariance_table()
 
 
 def fit_total(spark: SparkSession, root: str) -> DataFrame:
     """Fitted curve and one-standard-error band of the best pooled models (staged)."""
     fitted = _study(spark, root).fits((), TOTAL).fitted
-    return _staged(spark, fitted, "fit_total", "output", "fitted_total")
+    return _staged(spark, root, fitted, "output", "fitted_total")
 
 
 def fit_fleet(spark: SparkSession, root: str) -> DataFrame:
     """Fitted curves and bands of the best models per species group (staged)."""
     fitted = _study(spark, root).fits(GROUP, FLEET).fitted
-    return _staged(spark, fitted, "fit_fleet", "output", "fitted_fleet")
+    return _staged(spark, root, fitted, "output", "fitted_fleet")
 
 
 def fit_total_weighted(spark: SparkSession, root: str) -> DataFrame:
@@ -408,8 +406,14 @@ def recovery_by_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recovery_by_home_port(spark: SparkSession, root: str) -> DataFrame:
-    """Return day, duration and lost effort per home port from its spline fits."""
-    return rec.recovery_from_fit(_study(spark, root).fits(PORT, SERIES).fitted, PORT, SERIES)
+    """Recovery metrics per home port from its own fits. A port with too few days after the shock to fit
+    keeps its row, with a status and null metrics."""
+    panel = cut_lineage(_study(spark, root).panel(PORT, SERIES))
+    found = rec.recovery_from_fit(mdl.fit_panel(panel, PORT, SERIES).fitted, PORT, SERIES)
+    found = found.withColumn("status", F.lit("ok"))
+    return join_on_keys(panel.select(*PORT).distinct(), found, PORT, "left").select(
+        *PORT, F.coalesce("status", F.lit("too few rows")).alias("status"), *rec.RECOVERY_COLUMNS
+    )
 
 
 def recovery_by_vessel(spark: SparkSession, root: str) -> DataFrame:
@@ -448,6 +452,85 @@ def recovery_observed_by_home_port(spark: SparkSession, root: str) -> DataFrame:
     return rec.recovery_observed(_study(spark, root).panel(PORT, SERIES), PORT, SERIES)
 
 
+def placebo_study(spark: SparkSession, root: str) -> DataFrame:
+    """Recovery metrics with each study year in turn taken for the shock year, pooled and per species
+    group, and the rank of each year's loss."""
+    study = _study(spark, root)
+    total = placebo_recovery(cut_lineage(eff.daily_sums(study.joined)), (), TOTAL)
+    fleet = placebo_recovery(cut_lineage(eff.daily_sums(study.joined, GROUP, FLEET)), GROUP, FLEET)
+    columns = ["series", "shock_year", *rec.RECOVERY_COLUMNS, "loss_rank"]
+    total = total.withColumn("series", F.lit("total")).select(columns)
+    return total.unionByName(fleet.withColumnRenamed("species_group", "series").select(columns))
+
+
+def recovery_vintages(spark: SparkSession, root: str) -> DataFrame:
+    """Recovery per species group as it looked at the start of each month after the shock, from the
+    reports received by then. Vintages are kept; a new run replaces those that it computes."""
+    table = f"{job_folder(spark, 'recovery_vintages', root)}/vintages"
+    found = compute_vintages(*read_inputs(spark, root), months=range(5, 13))
+    found.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(table)
+    return spark.read.schema(found.schema).parquet(table).select(found.columns)
+
+
+def loss_uncertainty_fleet(spark: SparkSession, root: str) -> DataFrame:
+    """95 % bands of lost effort and return day per species group, for two lags of the covariance."""
+    panel = cut_lineage(_study(spark, root).panel(GROUP, FLEET))
+    tables = []
+    for name, lag in (("default", None), ("60", 60)):
+        config = FLEET.with_(ties="fewest", hac_lag=lag, band_width=1.96)
+        found = rec.loss_uncertainty(mdl.fit_panel(panel, GROUP, config), config)
+        tables.append(found.withColumn("lag_choice", F.lit(name)))
+    return tables[0].unionByName(tables[1]).select("species_group", "lag_choice", *tables[0].columns[1:-1])
+
+
+# -- trips, yields and places -------------------------------------------------------------
+
+
+def trip_effort(spark: SparkSession, root: str) -> DataFrame:
+    """Reports, fishing hours and energy of every logged trip."""
+    study = _study(spark, root)
+    return trp.trip_effort(read_table(spark, root, "trips"), study.moving, study.vessels)
+
+
+def trip_loss_split(spark: SparkSession, root: str) -> DataFrame:
+    """Energy lost after the shock through fewer trips and through less per trip, per species group."""
+    return trp.trip_loss_split(trip_effort(spark, root))
+
+
+def effort_change_map(spark: SparkSession, root: str) -> DataFrame:
+    """Hours after the shock per species group and half-degree cell, against the control years."""
+    study = _study(spark, root)
+    return chg.effort_change_map(study.pings, study.vessels)
+
+
+def fleet_return_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each species group's vessels that have gone out again by each day after the shock date."""
+    return chg.fleet_return_curve(_study(spark, root).joined)
+
+
+def landings_per_effort_fleet(spark: SparkSession, root: str) -> DataFrame:
+    """Landed weight and value per hour at sea for each species group and year."""
+    return chg.landings_per_effort(vessel_year_summary(spark, root), _study(spark, root).vessels)
+
+
+def clean_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The position feed without repeats and unusable reports, as catalog table ``clean_reports``.
+
+    The feed is read as catalog table ``raw_reports``, which is made over the input files unless
+    ``root`` is a catalog schema. ``rejected_reports`` holds what was left out, with the reason.
+    """
+    if root.startswith(CATALOG):
+        raw = f"{root.removeprefix(CATALOG)}.pings"
+    else:
+        raw = stages.publish(spark, table_path(root, "pings"), "raw_reports")
+    pings = conform(spark.table(raw), "pings")
+    home = job_folder(spark, "feed", root)
+    rejected = stages.save_stage(feed.rejected_reports(pings), home, "feed", "rejected_reports")
+    stages.publish(spark, rejected, "rejected_reports")
+    accepted = stages.save_stage(feed.accepted_reports(pings), home, "feed", "clean_reports")
+    return spark.table(stages.publish(spark, accepted, "clean_reports"))
+
+
 def deficit_region_total(spark: SparkSession, root: str) -> DataFrame:
     """Difference-curve rows from the shock to the return day, pooled."""
     fitted = _study(spark, root).fits((), TOTAL).fitted
@@ -474,12 +557,11 @@ def figure_series_fleet(spark: SparkSession, root: str) -> DataFrame:
 
 def recovery_study_run(spark: SparkSession, root: str) -> DataFrame:
     """Whole study from raw inputs to per-group recovery, staged with restart."""
-    run = run_study(spark, root, work_folder(spark, "recovery_study"))
-    return run.recovery_fleet
+    return run_study(spark, root, job_folder(spark, "recovery_study", root)).recovery_fleet
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "FLEET", "SERIES", "TOTAL", "GROUP", "STATE", "PORT", "VESSEL",
-    "Study", "run_study", "work_folder", "merge_arrivals", "read_vessel_days", "dt", "utc_date", "stages", "act", "eff", "land", "mdl", "pnl", "rec", "rep", "ves",
+    "Study", "run_study", "join_on_keys", "cut_lineage", "compute_vintages", "CATALOG", "conform", "read_inputs", "read_table", "table_path", "chg", "feed", "trp", "placebo_recovery", "job_folder", "work_folder", "merge_arrivals", "read_vessel_days", "stages", "act", "eff", "land", "mdl", "pnl", "rec", "rep", "ves",
     "annotations",
 }]

@@ -1,7 +1,7 @@
 """Reference SQL of the study's exact queries, for checking the Spark jobs.
 
 Each constant is one DuckDB query over the input tables registered as views ``pings``,
-``registry`` and ``raw_landings``; it states what the job of the same name returns, with no
+``registry``, ``raw_landings`` and ``trips``; it states what the job of the same name returns, with no
 regard for how Spark computes it. The shared steps are common table expressions, so every
 query reads only the raw inputs. Model fits have no entry: their results are checked
 against a dense NumPy computation instead.
@@ -344,6 +344,81 @@ SPLINE_KNOTS_TOTAL_SQL = _knots_sql(None, TOTAL.knot_counts, None, None)
 SPLINE_KNOTS_FLEET_SQL = _knots_sql("species_group", FLEET.knot_counts, FLEET.donut, 0.0)
 
 
+_TRIP_EFFORT = """trip AS (
+  SELECT vessel_rnpa, departed_at, MAX(returned_at) AS returned_at FROM trips GROUP BY vessel_rnpa, departed_at
+),
+sent AS (
+  SELECT vessel_rnpa, hours, (SELECT MAX(departed_at) FROM trip t WHERE t.vessel_rnpa = m.vessel_rnpa AND t.departed_at <= m.datetime) AS departed_at,
+         datetime
+  FROM moving m
+),
+trip_sums AS (
+  SELECT vessel_rnpa, departed_at, COUNT(*) AS n_reports, SUM(hours) AS hours FROM sent JOIN trip USING (vessel_rnpa, departed_at)
+  WHERE returned_at IS NULL OR datetime < returned_at GROUP BY vessel_rnpa, departed_at
+),
+trip_effort AS (
+  SELECT vessel_rnpa, departed_at, returned_at, species_group, engine_power_kw, COALESCE(n_reports, 0) AS n_reports,
+         COALESCE(hours, 0) AS hours, COALESCE(hours, 0) * engine_power_kw AS kwh
+  FROM trip LEFT JOIN trip_sums USING (vessel_rnpa, departed_at)
+  LEFT JOIN (SELECT vessel_rnpa, species_group, engine_power_kw FROM vessels) USING (vessel_rnpa)
+)"""
+TRIP_EFFORT_SQL = _with(_TRIP_EFFORT) + "\nSELECT * FROM trip_effort"
+TRIP_LOSS_SPLIT_SQL = _with(
+    _TRIP_EFFORT,
+    f"""counted AS (
+  SELECT species_group, kwh, year(timezone('UTC', departed_at)) = {TOTAL.treated_year} AS shock FROM trip_effort
+  WHERE species_group IS NOT NULL AND kwh IS NOT NULL AND year(timezone('UTC', departed_at)) BETWEEN {_LO} AND {_HI}
+    AND dayofyear(timezone('UTC', departed_at)) BETWEEN {_SHOCK} AND {TOTAL.season[1]}
+),
+split AS (
+  SELECT species_group, COUNT(*) FILTER (shock) AS trips_shock, (COUNT(*) FILTER (NOT shock)) / 4 AS trips_control,
+         AVG(kwh) FILTER (shock) AS kwh_per_trip_shock, AVG(kwh) FILTER (NOT shock) AS kwh_per_trip_control,
+         COALESCE(SUM(kwh) FILTER (NOT shock), 0) / 4 - COALESCE(SUM(kwh) FILTER (shock), 0) AS lost_kwh
+  FROM counted GROUP BY species_group
+)""",
+) + """
+SELECT *, (trips_control - trips_shock) * kwh_per_trip_control AS lost_fewer_trips,
+       CASE WHEN trips_control = 0 THEN NULL WHEN trips_shock = 0 THEN 0
+            ELSE trips_shock * (kwh_per_trip_control - kwh_per_trip_shock) END AS lost_per_trip
+FROM split"""
+EFFORT_CHANGE_MAP_SQL = _with() + f"""
+SELECT species_group, lat_cell, lon_cell, COALESCE(SUM(hours) FILTER (shock), 0) AS hours_shock,
+       COALESCE(SUM(hours) FILTER (NOT shock), 0) / 4 AS hours_control,
+       COALESCE(SUM(hours) FILTER (shock), 0) - COALESCE(SUM(hours) FILTER (NOT shock), 0) / 4 AS hours_change
+FROM (SELECT vessel_rnpa, hours, floor(latitude * 2) / 2 AS lat_cell, floor(longitude * 2) / 2 AS lon_cell,
+             year(timezone('UTC', datetime)) = {TOTAL.treated_year} AS shock
+      FROM pings WHERE speed > 0 AND year BETWEEN {_LO} AND {_HI} AND year(timezone('UTC', datetime)) BETWEEN {_LO} AND {_HI}
+        AND dayofyear(timezone('UTC', datetime)) BETWEEN {_SHOCK} AND {TOTAL.season[1]})
+JOIN (SELECT DISTINCT vessel_rnpa, species_group FROM vessels) USING (vessel_rnpa)
+GROUP BY species_group, lat_cell, lon_cell"""
+FLEET_RETURN_CURVE_SQL = _with(
+    f"""base AS (
+  SELECT DISTINCT species_group, year, vessel_rnpa FROM joined WHERE year BETWEEN {_LO} AND {_HI} AND yday < {_SHOCK}
+)""",
+    f"""seen AS (SELECT DISTINCT species_group, year, vessel_rnpa, yday - {_SHOCK} AS day FROM joined WHERE yday >= {_SHOCK})""",
+) + f"""
+SELECT b.species_group, b.year, CAST(event AS INT) AS event, COUNT(DISTINCT b.vessel_rnpa) AS n_base,
+       COUNT(DISTINCT s.vessel_rnpa) AS n_returned, COUNT(DISTINCT s.vessel_rnpa) / COUNT(DISTINCT b.vessel_rnpa) AS share
+FROM base b CROSS JOIN range(0, {TOTAL.season[1] - _SHOCK + 1}) r(event)
+LEFT JOIN seen s ON s.species_group = b.species_group AND s.year = b.year AND s.vessel_rnpa = b.vessel_rnpa AND s.day <= event
+GROUP BY ALL"""
+LANDINGS_PER_EFFORT_SQL = f"""
+WITH summary AS ({VESSEL_YEAR_SUMMARY_SQL}),
+classes AS (SELECT DISTINCT vessel_rnpa, species_group FROM ({CLASSIFIED_VESSELS_SQL})),
+sums AS (
+  SELECT species_group, year, COUNT(DISTINCT vessel_rnpa) AS n_vessels, SUM(hours) AS hours, SUM(landed_weight) AS landed_weight,
+         SUM(value) AS value
+  FROM summary JOIN classes USING (vessel_rnpa) WHERE hours IS NOT NULL AND landed_weight IS NOT NULL GROUP BY species_group, year
+)
+SELECT *, landed_weight / NULLIF(hours, 0) AS weight_per_hour, value / NULLIF(hours, 0) AS value_per_hour FROM sums"""
+CLEAN_REPORTS_SQL = """
+SELECT vessel_rnpa, datetime, year, latitude, longitude, speed, course, hours, MIN(received_at) AS received_at
+FROM pings
+WHERE vessel_rnpa IS NOT NULL AND speed >= 0 AND NOT isnan(speed) AND hours >= 0 AND NOT isnan(hours)
+  AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+GROUP BY ALL"""
+
+
 def all_queries() -> dict[str, str]:
     """Query name -> reference SQL, for every query with an exact SQL statement."""
     return {
@@ -353,6 +428,12 @@ def all_queries() -> dict[str, str]:
         "daily_activity_stream": DAILY_ACTIVITY_SQL,
         "fleet_effort_stream": DAILY_EFFORT_FLEET_SQL,
         "moving_pings": MOVING_PINGS_SQL,
+        "clean_reports": CLEAN_REPORTS_SQL,
+        "trip_effort": TRIP_EFFORT_SQL,
+        "trip_loss_split": TRIP_LOSS_SPLIT_SQL,
+        "effort_change_map": EFFORT_CHANGE_MAP_SQL,
+        "fleet_return_curve": FLEET_RETURN_CURVE_SQL,
+        "landings_per_effort_fleet": LANDINGS_PER_EFFORT_SQL,
         "eligible_vessels": ELIGIBLE_VESSELS_SQL,
         "clean_landings": CLEAN_LANDINGS_SQL,
         "classify_vessels": CLASSIFIED_VESSELS_SQL,

@@ -15,6 +15,7 @@ from rebound.functions.splines import knot_probabilities
 from rebound.operators import models as mdl
 from rebound.operators import ols
 from rebound.operators import recovery as rec
+from rebound.operators.placebo import placebo_recovery
 from rebound.plans import jobs
 
 ARMS = ("No", "Yes", "Difference")
@@ -94,7 +95,7 @@ def np_fit(side: pd.DataFrame, t: np.ndarray, intercept: bool):
 def total_study(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     panel = jobs.panel_total(spark, root)
-    return panel.toPandas(), mdl.fit_panel(panel, (), TOTAL)
+    return panel.toPandas(), mdl.fit_panel(panel, (), TOTAL.with_(covariance="all"))
 
 
 def test_knots_match_dense(total_study):
@@ -218,6 +219,76 @@ def test_result_independent_of_partitioning(spark):
     assert np.allclose(a["fit"], b["fit"], rtol=1e-9) and np.allclose(a["se_fit_hac"], b["se_fit_hac"], rtol=1e-9)
 
 
+def test_fleet_preset_matches_dense(spark):
+    panel = _synthetic_panel(spark, by="species_group").where("event % 7 != 3 OR lockdown != 'Yes'")
+    study = mdl.fit_panel(panel, ("species_group",), FLEET.with_(covariance="all", knot_counts=(3, 6)))
+    knots = {(r.species_group, r.prepost, r.knots): np.array(r.knot_values) for r in study.knots.collect()}
+    rows = panel.where("event NOT BETWEEN -3 AND 4").toPandas()
+    models = study.models.collect()
+    assert len(models) == len(knots) == 8
+    for m in models:
+        side = rows[(rows["species_group"] == m.species_group) & (rows["prepost"] == m.prepost)]
+        ref = np_fit(side, knots[m.species_group, m.prepost, m.knots], intercept=False)
+        assert m.AIC == pytest.approx(ref["aic"], rel=1e-10) and m.kept == ref["keep"]
+        assert m.sigma == pytest.approx(math.sqrt(ref["rss"] / (ref["n"] - ref["p"])), rel=1e-9)
+        adj = 1 - ref["rss"] / ref["tss"] * ref["n"] / (ref["n"] - ref["p"])
+        assert m.adj_r_squared == pytest.approx(adj, rel=1e-9)
+        assert np.allclose(np.array(m.vcov), ref["v"], rtol=1e-5, atol=1e-7 * np.abs(ref["v"]).max())
+
+
+def test_options_of_the_fit(spark):
+    panel = _synthetic_panel(spark)
+    plain = mdl.fit_panel(panel, (), TOTAL).fitted.toPandas()
+    wide = mdl.fit_panel(panel, (), TOTAL.with_(band_width=1.96)).fitted.toPandas()
+    assert np.allclose(wide["upr_hac"] - wide["fit"], 1.96 * plain["se_fit_hac"])
+    bare = mdl.fit_panel(panel, (), TOTAL.with_(hac_small_sample=False)).models.where("vcov IS NOT NULL").collect()
+    full = mdl.fit_panel(panel, (), TOTAL).models.where("vcov IS NOT NULL").collect()
+    assert len(full) == len(bare) == 2  # only the chosen model of each side
+    for a, b in zip(sorted(full, key=lambda r: r.prepost), sorted(bare, key=lambda r: r.prepost)):
+        factor = (a.nobs - 1) / (a.nobs - a.p) * a.n_times / (a.n_times - 1)
+        assert np.allclose(np.array(a.vcov), factor * np.array(b.vcov))
+    assert {r.lag for r in mdl.fit_panel(panel, (), TOTAL.with_(hac_lag=60)).models.collect()} == {60}
+    tied = spark.createDataFrame([("pre", 5, 1.0), ("pre", 4, 1.0), ("pre", 3, 2.0)], "prepost string, knots int, AIC double")
+    assert mdl.best_models(tied).count() == 2
+    assert [r.knots for r in mdl.best_models(tied, (), TOTAL.with_(ties="fewest")).collect()] == [4]
+
+
+def test_placebo_years_show_no_loss(spark):
+    """Made-up daily effort with a dip in the shock year only."""
+    rng = np.random.default_rng(2)
+    days = pd.date_range("2018-01-01", "2022-12-31")
+    dip = (days.year == 2020) & (days.dayofyear >= 83) & (days.dayofyear < 123)
+    kwh = 100 + rng.normal(0, 1, len(days)) - 60 * dip
+    daily = spark.createDataFrame(pd.DataFrame({"yday": days.dayofyear, "year": days.year, "hours": kwh, "kwh": kwh}))
+    found = {r.shock_year: r for r in placebo_recovery(daily).collect()}
+    assert sorted(found) == [2018, 2019, 2020, 2021, 2022]
+    assert found[2020].missing_effort == pytest.approx(60 * 40, rel=0.1) and found[2020].loss_rank == 1
+    assert all(abs(r.missing_effort) < 150 for y, r in found.items() if y != 2020)
+    assert sorted(r.loss_rank for r in found.values()) == [1, 2, 3, 4, 5]
+
+
+def test_loss_uncertainty_matches_dense(spark):
+    config = FLEET.with_(ties="fewest", band_width=1.96)
+    panel = _synthetic_panel(spark, by="species_group")
+    study = mdl.fit_panel(panel, ("species_group",), config)
+    knots = {(r.species_group, r.prepost, r.knots): np.array(r.knot_values) for r in study.knots.collect()}
+    best = {r.species_group: r.knots for r in study.best.where("prepost = 'post'").collect()}
+    rows = panel.where("event NOT BETWEEN -3 AND 4 AND prepost = 'post'").toPandas()
+    found = rec.loss_uncertainty(study, config).collect()
+    assert len(found) == 2
+    for r in found:
+        side = rows[rows["species_group"] == r.species_group]
+        t = knots[r.species_group, "post", best[r.species_group]]
+        ref = np_fit(side, t, intercept=False)
+        diff = side[side["lockdown"] == "Difference"]
+        x = np_design(diff, t, intercept=False)[:, ref["keep"]]
+        s, fit, se = x.sum(0), x @ ref["beta"], np.sqrt(np.einsum("ij,jk,ik->i", x, ref["v"], x))
+        assert r.missing_effort == pytest.approx(-fit.sum(), rel=1e-6) and r.missing_se == pytest.approx(math.sqrt(s @ ref["v"] @ s), rel=1e-4)
+        assert r.missing_high - r.missing_low == pytest.approx(2 * 1.96 * r.missing_se)
+        days = [diff["yday"][fit + k * se >= 0].min() for k in (1.96, -1.96)]
+        assert [r.return_earliest, r.return_latest] == [None if pd.isna(d) else d for d in days]
+
+
 def test_short_series_get_no_candidates(spark):
     panel = _synthetic_panel(spark, by="vessel_rnpa").where("vessel_rnpa = 'a' OR event BETWEEN 5 AND 7")
     study = mdl.fit_panel(panel, ("vessel_rnpa",), FLEET.with_(min_side_rows=10))

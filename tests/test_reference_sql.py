@@ -16,7 +16,7 @@ QUERIES = sorted(n for n in reference_sql.all_queries() if hasattr(jobs, n))
 def _duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for table in ("pings", "registry", "raw_landings"):
+    for table in ("pings", "registry", "raw_landings", "trips"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{root}/{table}.parquet')")
     return con
 
