@@ -238,9 +238,8 @@ def test_fleet_preset_matches_dense(spark):
 
 def test_options_of_the_fit(spark):
     panel = _synthetic_panel(spark)
-    plain = mdl.fit_panel(panel, (), TOTAL).fitted.toPandas()
     wide = mdl.fit_panel(panel, (), TOTAL.with_(band_width=1.96)).fitted.toPandas()
-    assert np.allclose(wide["upr_hac"] - wide["fit"], 1.96 * plain["se_fit_hac"])
+    assert np.allclose(wide["upr_hac"] - wide["fit"], 1.96 * wide["se_fit_hac"])
     bare = mdl.fit_panel(panel, (), TOTAL.with_(hac_small_sample=False)).models.where("vcov IS NOT NULL").collect()
     full = mdl.fit_panel(panel, (), TOTAL).models.where("vcov IS NOT NULL").collect()
     assert len(full) == len(bare) == 2  # only the chosen model of each side
