@@ -83,7 +83,7 @@ LAYOUTS = (
     Layout("prompt and response", parts=(("system", ("system",)), ("user", ("prompt",)), ("assistant", ("response",))), optional=("system",)),
     Layout("prompt and completion", parts=(("user", ("prompt",)), ("assistant", ("completion",)))),
     Layout("question and answer", parts=(("user", ("context", "question")), ("assistant", ("answer",))), optional=("context",)),
-)
+)
 
 
 def as_text(value) -> str:

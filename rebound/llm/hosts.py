@@ -118,4 +118,4 @@ def judge_pages(pages: DataFrame, rules: DataFrame, max_distrust: float = 0.5) -
     return judged.select(
         "page_id", "host", "path", F.col("fit.rule").alias("rule"), F.coalesce("fit.verdict", by_links).alias("verdict"),
         trust.alias("trust"), distrust.alias("distrust"),
-    )
+    )

@@ -114,7 +114,7 @@ def build_index(ids: pa.Array, texts: list[str]) -> ItemIndex:
     return ItemIndex(
         ids, hashes[0], hashes[1], terms, np.array([i for i, _ in parts], np.int64), block_most.max(1, initial=0), block_most,
         np.searchsorted(cell[order], np.arange(len(terms) * n_blocks + 1)), part[order], score[order],
-    )
+    )
 
 
 def retrieve(index: ItemIndex, words: np.ndarray, first: np.ndarray, threshold: float) -> tuple[np.ndarray, ...]:

@@ -31,7 +31,7 @@ RUN = 32
 FEATURES = (
     "always", "symbols per word", "capitals", "digits", "marks", "repeated words", "repeated line",
     "short line", "long line", "long words", "words ending in a letter",
-)
+)
 
 _SYMBOL, _CAPITAL, _DIGIT, _MARK, _LETTER = np.zeros((5, 256), bool)
 _SYMBOL[[ord(c) for c in SYMBOLS]] = True
@@ -128,7 +128,7 @@ def read_lines(texts: pa.Array) -> Lines:
     return Lines(
         np.diff(first_word), per_doc(chars), np.diff(symbols[offsets]), np.diff(_totals(again)[first]),
         per_doc(repeated), first, words, features,
-    )
+    )
 
 
 @dataclass(frozen=True)

@@ -76,7 +76,7 @@ def assign_shards(documents: DataFrame, max_bytes: int, key: str = "doc_id", tex
             F.col(key).alias("key"), hash_.alias("hash"), F.coalesce(F.octet_length(text_), F.lit(0)).cast("long").alias("bytes"),
             F.monotonically_increasing_id().alias("row"),
         )
-    )
+    )
     placed, open_rows = None, rows
     for depth in range(0, HASH_BITS, PASS_BITS):
         found = _directory(open_rows, depth, max_bytes)
