@@ -112,7 +112,7 @@ def loss_uncertainty(study: SplineStudy, config: StudyConfig = TOTAL) -> DataFra
     return join_on_keys(curve, errors, by, "left").select(
         *by, "missing_effort", "missing_se", (loss - error).alias("missing_low"), (loss + error).alias("missing_high"),
         "return_earliest", "return_latest",
-    )
+    )
 
 
 def recovery_observed(panel: DataFrame, by: Sequence[str] = (), config: StudyConfig = TOTAL) -> DataFrame:
