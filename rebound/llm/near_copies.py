@@ -10,11 +10,14 @@ No step compares all members of a group. Texts that meet many others are *centra
 changes of their own, so most of their group is similar to them. Each text is first compared with
 the most central one that it meets, and buckets whose texts are then all near the same one are
 done. In the others, all texts that this doesn't link are compared: pair by pair where few meet, and
-with the most central ones where many do. Exact copies are one text from the start.
+with the most central ones where many do. Texts of large buckets that are in different classes even
+then are matched by their rarest runs, which leaves out no pair that is similar enough. Exact copies
+are one text from the start.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,8 +35,10 @@ RUN = 5
 BANDS, ROWS = 20, 3
 #: Texts in a bucket that are compared pair by pair.
 FEW = 16
-#: Central texts of a larger bucket that the others are compared with.
+#: Central texts of a larger bucket that the others are compared with first.
 CENTRAL = 8
+#: Bits of a run's hash by which runs are counted, to tell rare ones from common ones.
+COUNTED_BITS = 20
 
 _SALTS = np.random.default_rng(20190705).integers(1, 1 << 63, (2, BANDS * ROWS), np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -212,6 +217,73 @@ def _components(links: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("class").alias("id"), "class").distinct())
 
 
+def _run_counts(texts: DataFrame) -> np.ndarray:
+    """How often runs occur in ``runs``, by the first bits of their hashes."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COUNTED_BITS, np.int64)
+        for batch in batches:
+            for runs in batch.column("runs"):
+                np.add.at(total, np.frombuffer(runs.as_buffer(), np.uint32) >> (32 - COUNTED_BITS), 1)
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["slot", "n"])
+
+    found = texts.select("runs").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << COUNTED_BITS, np.int64)
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def _rare_pairs(texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of ``texts`` (``id``, ``class``, ``runs``) in different classes that may be similar enough.
+
+    All texts put their runs in one order, rare ones first. Two texts can only have as many runs in
+    common as each has left from the first common one on. So similar texts have a common run near the
+    start of both, and nearer in the shorter one. This holds in any order; with rare runs first, texts
+    that share just a common passage hardly meet.
+    """
+    counts = texts.sparkSession.sparkContext.broadcast(_run_counts(texts))
+    share = similarity / (1 + similarity)
+
+    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, value in enumerate(batch.column("runs")):
+                runs = np.frombuffer(value.as_buffer(), np.uint32)
+                often = counts.value[runs >> (32 - COUNTED_BITS)]
+                order = np.lexsort((runs, often))[: len(runs) - math.ceil(similarity * len(runs) - 1e-6) + 1]
+                place = np.flatnonzero(often[order] > 1)
+                of_text = pa.array(np.full(len(place), row))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("id").take(of_text),
+                        batch.column("class").take(of_text),
+                        pa.array(runs[order[place]].view(np.int32)),
+                        pa.array(np.full(len(place), len(runs))),
+                        pa.array(len(runs) - place),
+                    ],
+                    ["id", "class", "run", "size", "left"],
+                )
+
+    rare = texts.mapInArrow(start, "id binary, class binary, run int, size long, left long")
+    rare = cut_lineage(rare.withColumn("early", F.col("left") >= 2 * share * F.col("size") - 1e-6))
+    # Texts of the class that most texts with a run are in are only compared with the others.
+    usual = F.mode(F.xxhash64("class"), deterministic=True).alias("usual")
+    useful = rare.groupBy("run").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.max("early").alias("any"), usual)
+    useful = useful.where("low != high and any").select("run", "usual")
+    rare = rare.join(useful, "run").withColumn("other", F.xxhash64("class") != F.col("usual")).drop("usual")
+    rare = cut_lineage(rare)
+
+    def meet(shorter: DataFrame, longer: DataFrame) -> DataFrame:
+        x, y = shorter.alias("x"), longer.alias("y")
+        enough = share * (F.col("x.size") + F.col("y.size")) - 1e-6
+        fits = (F.col("x.size") <= F.col("y.size")) & (F.least("x.left", "y.left") >= enough)
+        both = x.join(y, (F.col("x.run") == F.col("y.run")) & (F.col("x.class") != F.col("y.class")) & fits)
+        return both.select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b"))
+
+    early = rare.where("early")
+    return meet(early.where("other"), rare).unionByName(meet(early.where("not other"), rare.where("other"))).distinct()
+
+
 def text_classes(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``id`` (MD5 of the text) and ``class`` of each distinct text that is nearly another one."""
     texts = documents.where("id is not null")
@@ -242,7 +314,21 @@ def text_classes(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     others = few.unionByName(hubs.select("bucket", F.col("id").alias("b"), F.col("class").alias("class_b")))
     pairs = placed.join(others, "bucket").where("class != class_b")
     pairs = cut_lineage(pairs.select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct())
-    return _components(near.unionByName(_linked(pairs, runs, similarity)))
+    classes = _components(near.unionByName(_linked(pairs, runs, similarity)))
+
+    # Last, texts of large buckets that are in different classes even now.
+    crowded = placed.where(F.col("n") > FEW).select("bucket", "id").join(classes, "id", "left")
+    crowded = crowded.withColumn("class", F.coalesce("class", "id"))
+    several = crowded.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
+    crowded = cut_lineage(crowded.join(several, "bucket", "left_semi").select("id", "class").distinct())
+    if crowded.isEmpty():
+        return classes
+    pairs = cut_lineage(_rare_pairs(cut_lineage(crowded.join(runs, "id")), similarity))
+    links = cut_lineage(_linked(pairs, runs, similarity))
+    if links.isEmpty():
+        return classes
+    known = classes.where("id != class").select(F.col("id").alias("a"), F.col("class").alias("b"))
+    return _components(known.unionByName(links))
 
 
 def near_copies(documents: DataFrame, similarity: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -86,6 +86,15 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert all(r.copies == sizes[r.class_id] and r.first_copy == (r.doc_id == r.class_id) for r in rows)
 
 
+def test_pairs_in_a_large_family_are_found(spark):
+    # All texts share a passage and are alike at less than 0.8; every two of them are nearer.
+    passage = prose(11, 250)
+    texts = [f"{passage} {prose(5000 + i // 2, 20)} {prose(9000 + i, 20)}" for i in range(600)]
+    assert similarity(texts[0], texts[2]) < 0.8 < similarity(texts[0], texts[1])
+    rows = near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(4)).collect()
+    assert {r.doc_id: r.class_id for r in rows} == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_copies_among_odd_rows(odd, none):
     rows = near_copies(odd).collect()
     assert len(rows) == len(odd_rows())
