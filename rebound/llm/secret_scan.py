@@ -9,8 +9,8 @@ signed token needs a header that names its algorithm. Only what holds is reporte
 from __future__ import annotations
 
 import base64
-import binascii
 import json
+import math
 import re
 from collections.abc import Iterator
 
@@ -27,8 +27,10 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-#: Base64 that may go over several lines, as in key files. Shorter runs hold no private key.
-_BASE64 = re.compile(r"[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+#: Where base64 may start that holds a private key; shorter runs hold none. The letter of an escaped line break is no part of it.
+_KEY_START = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nrt]))(?=M|b3BlbnNzaC1rZXk)[A-Za-z0-9+/]{40}")
+#: The rest of a line of base64, or the next line. Line breaks may be escaped, also more than once, and lines indented.
+_LINE = re.compile(r"(?:[ \t]*(?:\r?\n|(?:\\+r)?\\+n)(?:[ \t]|\\+t)*)?([A-Za-z0-9+/]+)")
 _ANY_HEX = re.compile(r"(?:[0-9a-fA-F]{2}){32,}")
 _TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 
@@ -79,15 +81,33 @@ def is_der_key(data: bytes) -> bool:
 
 def is_openssh_key(data: bytes) -> bool:
     """An OpenSSH private key: its mark, then fields with 4-byte lengths that stay inside."""
-    mark = b"openssh-key-v1\0"
-    if not data.startswith(mark):
-        return False
-    at = len(mark)
-    for _ in range(3):  # cipher, key derivation and its options
+    at = _openssh_fields(data)
+    return at is not None and at + 4 <= len(data) and int.from_bytes(data[at : at + 4]) >= 1
+
+
+def _after_fields(data: bytes, at: int, n: int) -> int | None:
+    """The place after ``n`` fields with 4-byte lengths, if these are there."""
+    for _ in range(n):
         if at + 4 > len(data):
-            return False
+            return None
         at += 4 + int.from_bytes(data[at : at + 4])
-    return at + 4 <= len(data) and int.from_bytes(data[at : at + 4]) >= 1
+    return at
+
+
+def _openssh_fields(data: bytes) -> int | None:
+    """The place after the mark, cipher, key derivation and its options."""
+    mark = b"openssh-key-v1\0"
+    return _after_fields(data, len(mark), 3) if data.startswith(mark) else None
+
+
+def _openssh_size(data: bytes) -> int:
+    """Bytes of the OpenSSH key that data starts with; all of them if it is cut off or damaged."""
+    at = _openssh_fields(data)
+    if at is None or at + 4 > len(data):
+        return len(data)
+    keys = int.from_bytes(data[at : at + 4])  # public keys, then one field with the private ones
+    end = _after_fields(data, at + 4, min(keys, len(data)) + 1)
+    return len(data) if end is None else min(end, len(data))
 
 
 def is_signed_token(token: str) -> bool:
@@ -105,30 +125,44 @@ def _key_kind(data: bytes) -> str | None:
     return "der_key" if is_der_key(data) else "openssh_key" if is_openssh_key(data) else None
 
 
-def _decoded(text: str) -> tuple[str, int] | None:
-    """Kind of the key that a base64 run holds, and where it ends; the run may go on after it."""
-    lines = list(re.finditer(r"\S+", text))
-    for last in range(len(lines), 0, -1):  # a following word may look like one more line
-        run = "".join(m[0] for m in lines[:last])
-        if last < len(lines) - 2 or len(run) < 40:
-            break
-        try:
-            kind = _key_kind(base64.b64decode(run + "=" * (-len(run) % 4)))
-        except binascii.Error:
-            continue
-        if kind:
-            return kind, lines[last - 1].end()
-    return None
+def _base64(text: str, at: int, most: float = math.inf) -> tuple[bytes, int]:
+    """Up to ``most`` characters of base64 from a place on, over several lines: their bytes and their end."""
+    pieces, n = [], 0
+    while n < most and (line := _LINE.match(text, at)):
+        piece = line[1] if n + len(line[1]) <= most else line[1][: int(most) - n]
+        pieces.append(piece)
+        n += len(piece)
+        at = line.start(1) + len(piece)
+    run = "".join(pieces)[: n - (n % 4 == 1)]  # one character alone is no byte
+    while n % 4 and text.startswith("=", at):
+        n, at = n + 1, at + 1
+    return base64.b64decode(run + "=" * (-len(run) % 4)), at
+
+
+def _encoded_key(text: str, start: int) -> tuple[str, int] | None:
+    """Kind of the key whose base64 starts at a place, and where it ends by its own lengths."""
+    head = base64.b64decode(text[start : start + 40])
+    if head[0] == SEQUENCE:
+        outer = _der(head, 0, 1 << 40)  # may end after these bytes
+        version = outer and _der(head, outer[1], len(head))
+        if not version or version[0] != INTEGER or version[2] - version[1] != 1:
+            return None  # spares reading on
+        size = outer[2]
+    else:
+        size = _openssh_size(_base64(text, start)[0])
+    data, end = _base64(text, start, -(-size * 4 // 3))
+    kind = _key_kind(data)
+    return (kind, end) if kind else None
 
 
 def structured_secrets(text: str) -> list[tuple[int, str, int]]:
     """(start, kind, end) of encoded keys and signed tokens."""
     found = [(m.start(), "signed_token", m.end()) for m in _TOKEN.finditer(text) if is_signed_token(m[0])]
-    for m in _BASE64.finditer(text):
-        # The first characters tell whether decoding all of it can give a key.
-        if m[0][0] == "M" or m[0].startswith("b3BlbnNzaC1rZXk"):
-            if key := _decoded(m[0]):
-                found.append((m.start(), key[0], m.start() + key[1]))
+    end = 0
+    for m in _KEY_START.finditer(text):
+        if m.start() >= end and (key := _encoded_key(text, m.start())):
+            kind, end = key
+            found.append((m.start(), kind, end))
     for m in _ANY_HEX.finditer(text):
         if m[0][:2] == "30" or m[0][:14].lower() == "6f70656e737368":
             if kind := _key_kind(bytes.fromhex(m[0])):
