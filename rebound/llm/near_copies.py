@@ -103,7 +103,7 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     which treats a row of the alignment as one number.
     """
     n, m = len(a), len(b)
-    need = least / (1 + least) * (n + m)  # matches for that similarity
+    need = math.ceil(least / (1 + least) * (n + m) - 1e-9)  # matches for that similarity
     if min(n, m) < need:
         return 0.0
     if n == m and (a == b).all():

@@ -43,6 +43,13 @@ def test_alignment_equals_the_full_table():
     assert seen > 100
 
 
+def test_similarity_at_the_limit_counts():
+    for size in range(9, 1800, 9):  # 8 of 9 runs in common are 8 of 10 in all
+        a = np.arange(size, dtype=np.uint32)
+        b = np.where(a % 9 == 4, a + 10_000, a).astype(np.uint32)
+        assert aligned_similarity(a, b, 0.8) == 0.8
+
+
 def edited(text: str, seed: int, edits: int) -> str:
     words = text.split(" ")
     rng = random.Random(seed)
