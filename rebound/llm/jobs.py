@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rebound.llm.archives import key_of, read_archives, write_archives
 from rebound.llm.chat import canonical_turns, format_turns, read_back
+from rebound.llm.fill_in_middle import fill_in_middle, restored
 from rebound.llm.hosts import judge_pages
 from rebound.llm.leaks import find_leaks
 from rebound.llm.lengths import length_histogram
@@ -20,6 +22,8 @@ from rebound.llm.quality import judge_documents, learn_field
 from rebound.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from rebound.llm.shards import assign_shards
 from rebound.llm.tokens import default_vocabulary
+from rebound.llm.vector_codes import compress_vectors
+from rebound.session import cut_lineage, work_folder
 
 #: Hosts and paths with a known verdict.
 PAGE_RULES = (
@@ -109,3 +113,38 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of every document, each shard within 64 MiB of text."""
     return assign_shards(table(spark, folder, "documents"), SHARD_BYTES)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as its WARC archives hold it: size and digest of the content, and where it is stored."""
+    pages = table(spark, folder, "pages")
+    kind = pages.schema["page_id"].dataType
+    found = read_archives(write_archives(pages, work_folder(spark, "archives"))).where("record_type != 'warcinfo'")
+    damaged = F.raise_error(F.concat(F.lit("a record does not fit its digest: "), "archive", F.lit(" at "), F.col("offset").cast("string")))
+    return found.select(
+        key_of(F.col("record_id")).cast(kind).alias("page_id"),
+        "payload_bytes",
+        F.when(F.col("intact"), F.substring_index("payload_digest", ":", -1)).otherwise(damaged).alias("payload_digest"),
+        "record_type",
+        key_of(F.col("refers_to")).cast(kind).alias("refers_to"),
+    )
+
+
+def middles_to_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged to fill in its middle: where it was cut, and digests of the result and of the text restored from it."""
+    made = fill_in_middle(table(spark, folder, "documents"))
+    back = restored(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"),
+    )
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable vector's code with its error, the error of its label, and a digest of the codebooks."""
+    coded, books = compress_vectors(table(spark, folder, "embeddings"), label="label")
+    coded = cut_lineage(coded)
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "_label")
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(books and books.sha256()).alias("codebooks_sha256")
+    )
