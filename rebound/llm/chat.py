@@ -108,12 +108,15 @@ def fingerprint_of(paths: set[str]) -> str:
 def canonical_turns(records: DataFrame, record: str = "record", layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
     """Add ``fingerprint``, ``layout`` and ``turns`` (array of role and text) to JSON records.
 
-    Each row is treated on its own and keeps its other columns. ``layout`` and ``turns`` are null
+    Each row is treated on its own and keeps its other columns, but for those that have one of the three names:
+    these are replaced. ``layout`` and ``turns`` are null
     where no layout fits; all three are null for a null record or one that is no JSON object.
     """
     known = {print_: layout for layout in reversed(layouts) for print_ in layout.fingerprints()}
     turns = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
-    place = records.columns.index(record)
+    added = StructType.fromDDL("fingerprint string, layout string, turns array<struct<role:string,text:string>>")
+    kept = [c for c in records.columns if c not in added.names]
+    source = records.select(F.col(record).alias("_record"), *(F.col(f"`{c}`") for c in kept))
 
     def convert(text: str | None) -> tuple:
         try:
@@ -128,14 +131,13 @@ def canonical_turns(records: DataFrame, record: str = "record", layouts: tuple[L
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = list(zip(*(convert(r) for r in batch.column(place).to_pylist()))) or [()] * 3
+            columns = list(zip(*(convert(r) for r in batch.column(0).to_pylist()))) or [()] * 3
             new = [pa.array(c, kind) for c, kind in zip(columns, (pa.string(), pa.string(), turns))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *new], names)
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], *new], names)
 
-    added = StructType.fromDDL("fingerprint string, layout string, turns array<struct<role:string,text:string>>")
-    schema = StructType([*records.schema, *added])
+    schema = StructType([*source.schema[1:], *added])
     names = schema.names
-    return records.mapInArrow(read, schema)
+    return source.mapInArrow(read, schema)
 
 
 def escaped(text: str) -> str:

@@ -14,6 +14,14 @@ from pyspark.sql import functions as F
 from rebound.session import cut_lineage
 
 DAMPING, ROUNDS = 0.85, 12
+#: Characters in the longest possible host name.
+LONGEST_NAME = 253
+#: Common domains under which anyone can have a host.
+SHARED_DOMAINS = (
+    "ac.uk", "co.uk", "gov.uk", "org.uk", "com.au", "net.au", "org.au", "co.nz", "co.jp", "ne.jp", "or.jp", "co.kr", "co.in", "co.za",
+    "com.ar", "com.br", "com.cn", "com.mx", "com.tr", "com.tw", "blogspot.com", "github.io", "gitlab.io", "netlify.app", "pages.dev",
+    "tumblr.com", "vercel.app", "weebly.com", "wixsite.com", "wordpress.com",
+)
 _LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?([^"'\s>]+)"""
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -29,10 +37,11 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _domains(host: Column) -> Column:
-    """A host and all domains above it."""
+def _domains(host: Column, most: int) -> Column:
+    """A host and all domains above it that have at most ``most`` labels, the longest first."""
     labels = F.split(host, r"\.")
-    return F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    first = F.greatest(F.lit(1), F.size(labels) - (most - 1))
+    return F.transform(F.sequence(first, F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
 
 
 def rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
@@ -43,21 +52,25 @@ def rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
             F.char_length("rule").alias("size"), "rule", F.expr("substring(rule, instr(rule, '/'))").alias("path"), "verdict"
         ).alias("fits"),
     )
-    above = hosts.select("host", F.explode(_domains(F.col("host"))).alias("domain"))
+    most = parts.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
+    above = hosts.select("host", F.explode(_domains(F.col("host"), most)).alias("domain"))
     return above.join(parts, "domain").groupBy("host").agg(F.sort_array(F.collect_list("fits"), asc=False).alias("rules"))
 
 
-def host_links(pages: DataFrame) -> DataFrame:
+def host_links(pages: DataFrame, shared: tuple[str, ...] = SHARED_DOMAINS) -> DataFrame:
     """``source``, ``target`` and ``share`` of the source's links, without links inside a host.
 
-    A host also counts as linked with the domain above it, both ways, as one owner runs both;
-    domains of a single label have no one owner.
+    A host also counts as linked with the domain above it, both ways, as one owner runs both.
+    Domains of a single label and those in ``shared`` have no one owner. Nor do hosts that are longer
+    than names on the internet can be.
     """
     links = pages.select("host", F.explode(F.regexp_extract_all("html", F.lit(_LINK), F.lit(1))).alias("link"))
     away = links.where(F.col("link").rlike(r"^([A-Za-z][A-Za-z0-9+.-]*:)?//"))
     target = host_of(F.concat(F.lit("x:"), F.regexp_extract("link", r"(//.*)$", 1)))
     away = away.select(F.col("host").alias("source"), target.alias("target"))
-    family = pages.select("host").distinct().select(F.filter(_domains(F.col("host")), lambda d: d.contains(".")).alias("d"))
+    owned = lambda d: d.contains(".") & ~d.isin(*shared)
+    named = pages.select("host").where(F.char_length("host") <= LONGEST_NAME).distinct()
+    family = named.select(F.filter(_domains(F.col("host"), LONGEST_NAME), owned).alias("d"))
     steps = family.where(F.size("d") > 1).select(F.explode(F.arrays_zip(F.slice("d", 1, F.size("d") - 1).alias("a"), F.slice("d", 2, F.size("d")).alias("b"))).alias("s"))
     steps = steps.select(F.col("s.a").alias("source"), F.col("s.b").alias("target")).distinct()
     both = steps.unionByName(steps.select(F.col("target").alias("source"), F.col("source").alias("target")))

@@ -26,9 +26,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 
 from rebound.llm.text import WORD_BREAKS, as_bytes, byte_values, slices, span_hashes, window_hashes, word_spans
+from rebound.session import cut_lineage
 
 #: Words between the starts of passages; a passage has twice as many, so every run of this many lies in one.
 STEP = 32
@@ -80,8 +80,17 @@ class ItemIndex:
     score: np.ndarray
 
 
-def build_index(ids: pa.Array, texts: list[str]) -> ItemIndex:
-    """Index items as parts of at most ``STEP`` words, so that a passage can hold each part whole."""
+@dataclass(frozen=True)
+class ItemStatistics:
+    """What BM25 has to know about all items, also where these are spread over several indexes."""
+
+    parts: int
+    words: int
+    found_in: dict[int, int]  # parts that hold a term
+
+
+def item_parts(texts: list[str]) -> tuple[list[list[np.ndarray]], list[tuple[int, np.ndarray]]]:
+    """Word hashes of all questions and answers, and items as parts of at most ``STEP`` words."""
     halves = [question_and_answer(text or "") for text in texts]
     hashes = []
     for side in (0, 1):
@@ -92,10 +101,21 @@ def build_index(ids: pa.Array, texts: list[str]) -> ItemIndex:
         words = np.concatenate([question, answer])
         if len(words):
             parts += [(item, p) for p in np.array_split(words, math.ceil(len(words) / STEP))]
+    return hashes, parts
+
+
+def build_index(ids: pa.Array, texts: list[str], over_all: ItemStatistics | None = None) -> ItemIndex:
+    """Index items by parts, so that a passage can hold each part whole.
+
+    ``over_all`` describes all items, if these are only some of them.
+    """
+    hashes, parts = item_parts(texts)
     counts = [Counter(p.tolist()) for _, p in parts]
-    found_in = Counter(t for c in counts for t in c)
-    terms = np.array(sorted(found_in), np.uint64)
-    n, usual = max(len(parts), 1), sum(len(p) for _, p in parts) / max(len(parts), 1)
+    if over_all is None:
+        over_all = ItemStatistics(len(parts), sum(len(p) for _, p in parts), Counter(t for c in counts for t in c))
+    found_in = over_all.found_in
+    terms = np.array(sorted({t for c in counts for t in c}), np.uint64)
+    n, usual = max(over_all.parts, 1), over_all.words / max(over_all.parts, 1)
     n_blocks = max(1, math.ceil(len(parts) / BLOCK))
     rows = []
     for part, count in enumerate(counts):
@@ -183,20 +203,43 @@ def share_found(words: np.ndarray, text: np.ndarray, run: int = 5) -> float:
     return float(covered.mean())
 
 
-def _indexes(items: DataFrame, key: str, text: str) -> list:
-    """Broadcast indexes over all items, each of at most ``INDEX_CHARS`` characters or a single longer item."""
-    rows = items.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).where(F.col("text").isNotNull())
-    size = F.char_length("text")
-    total = rows.agg(F.sum(size)).first()[0] or 0
-    n = math.ceil(total / INDEX_CHARS) or 1
+def _indexes(items: DataFrame, text: str, index_chars: int) -> list:
+    """Broadcast indexes over all different items, each of at most about ``index_chars`` characters or a single longer item.
+
+    Equal items are one, known by the hash ``item_id`` of :func:`_text_id`. Terms are counted over all items in Spark, so a
+    score doesn't depend on how many indexes there are.
+    """
+    texts = items.select(F.col(text).cast("string").alias("text")).where("text is not null").distinct()
+    n = math.ceil((texts.agg(F.sum(F.char_length("text"))).first()[0] or 0) / index_chars) or 1
+    texts = texts.withColumn("index", F.pmod(F.xxhash64("text"), F.lit(n)))
+
+    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            index = batch.column("index").to_pylist()
+            parts = item_parts(batch.column("text").to_pylist())[1]
+            found = [np.unique(words).view(np.int64) for _, words in parts]
+            columns = [index[item] for item, _ in parts], [len(words) for _, words in parts], found
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.list_(pa.int64())))], ["index", "words", "terms"])
+
+    parts = cut_lineage(texts.mapInArrow(terms, "index long, words long, terms array<long>"))
+    n_parts, n_words = parts.agg(F.count(F.lit(1)), F.coalesce(F.sum("words"), F.lit(0))).first()
+    single = parts.select("index", F.explode("terms").alias("term"))
+    often = single.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     made = []
     for k in range(n):  # one index at a time passes through the driver
-        own = rows.where(F.pmod(F.xxhash64("text"), F.lit(n)) == k).orderBy("text", "key").collect()
-        ids = pa.array([r.key for r in own], to_arrow_type(rows.schema["key"].dataType))
-        made.append(items.sparkSession.sparkContext.broadcast(build_index(ids, [r.text for r in own])))
+        rows = texts.where(F.col("index") == k).select(_text_id("text"), "text").orderBy("text").collect()
+        counts = single.where(F.col("index") == k).select("term").distinct().join(often, "term").toArrow()
+        found_in = dict(zip(counts["term"].to_numpy().view(np.uint64).tolist(), counts["n"].to_pylist()))
+        ids = pa.array([r[0] for r in rows], pa.string())
+        index = build_index(ids, [r[1] for r in rows], ItemStatistics(n_parts, n_words, found_in))
+        made.append(items.sparkSession.sparkContext.broadcast(index))
     return made
 
 
+def _text_id(text: str):
+    return F.md5(F.col(text).cast("string"))
+
+
 def _found(texts: pa.Array, index: ItemIndex, threshold: float, min_overlap: float) -> Iterator[tuple]:
     """(row, item, score, first word of the best passage, overlap of question and of answer)."""
     for a, z in slices(texts):
@@ -224,6 +267,7 @@ def find_leaks(
     text: str = "text",
     item_key: str = "item_id",
     item_text: str = "text",
+    index_chars: int = INDEX_CHARS,
 ) -> DataFrame:
     """Documents that contain a test item: one row per row of ``documents`` and item found in it.
 
@@ -237,9 +281,9 @@ def find_leaks(
     if key == item_key:
         raise ValueError("documents and items need different key names")
     source = documents.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-    key_type, item_type = source.schema[0].dataType.simpleString(), items.schema[item_key].dataType.simpleString()
-    names = [key, item_key, "score", "word", "question_overlap", "answer_overlap"]
-    schema = f"`{key}` {key_type}, `{item_key}` {item_type}, score double, word long, question_overlap double, answer_overlap double"
+    key_type = source.schema[0].dataType.simpleString()
+    names = ["key", "item", "score", "word", "question_overlap", "answer_overlap"]
+    schema = f"key {key_type}, item string, score double, word long, question_overlap double, answer_overlap double"
 
     def against(shared) -> DataFrame:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,7 +296,9 @@ def find_leaks(
 
         return source.mapInArrow(search, schema)
 
-    return functools.reduce(DataFrame.unionByName, map(against, _indexes(items, item_key, item_text)))
+    found = functools.reduce(DataFrame.unionByName, map(against, _indexes(items, item_text, index_chars)))
+    named = items.select(_text_id(item_text).alias("item"), F.col(item_key).alias("name"))
+    return found.join(named, "item").select(F.col("key").alias(key), F.col("name").alias(item_key), *names[2:])
 
 
 def without_leaks(
@@ -261,8 +307,8 @@ def without_leaks(
     threshold: float = 0.5,
     min_overlap: float = 0.8,
     text: str = "text",
-    item_key: str = "item_id",
     item_text: str = "text",
+    index_chars: int = INDEX_CHARS,
 ) -> DataFrame:
     """The rows of ``documents`` in which :func:`find_leaks` finds nothing, with all their columns."""
     place = documents.columns.index(text)
@@ -276,4 +322,4 @@ def without_leaks(
 
         return rows.mapInArrow(keep, documents.schema)
 
-    return functools.reduce(against, _indexes(items, item_key, item_text), documents)
+    return functools.reduce(against, _indexes(items, item_text, index_chars), documents)

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rebound.llm.leaks import plain_words
+from rebound.llm.sieve import marked
 from rebound.llm.text import mixed, slices, window_hashes
 from rebound.session import cut_lineage
 
@@ -37,8 +38,8 @@ BANDS, ROWS = 20, 3
 FEW = 16
 #: Central texts of a larger bucket that the others are compared with first.
 CENTRAL = 8
-#: Bits of a run's hash by which runs are counted, to tell rare ones from common ones.
-COUNTED_BITS = 20
+#: Places by which the first try of an alignment lets runs be apart; each further one doubles it.
+NARROW = 256
 
 _SALTS = np.random.default_rng(20190705).integers(1, 1 << 63, (2, BANDS * ROWS), np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -98,9 +99,9 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     """Runs that an alignment of both sequences matches, as a share of all runs of both.
 
     A sequence holds each labelled run once. The result is 0 if it would be below ``least``. The
-    alignment leaves out pairs of places that lie further apart than texts of this similarity
-    allow. Matched runs are found with the bit-parallel method for longest common subsequences,
-    which treats a row of the alignment as one number.
+    alignment first leaves out pairs of places that lie far apart. If it matches too few, that bound is
+    doubled, up to what texts of this similarity allow. So the time for nearly equal texts grows with their
+    length, and the result for texts with long moved parts may be a little low, but never below ``least`` by that.
     """
     n, m = len(a), len(b)
     need = math.ceil(least / (1 + least) * (n + m) - 1e-9)  # matches for that similarity
@@ -116,20 +117,31 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     differ = np.flatnonzero(a[::-1][: short - head] != b[::-1][: short - head])
     tail = int(differ[0]) if len(differ) else short - head
     a, b = a[head : n - tail], b[head : m - tail]
-    band = int(max(n, m) - need) + 1
-    places: dict[int, int] = {}
-    for i, run in enumerate(a.tolist()):
-        places[run] = places.get(run, 0) | 1 << i
-    whole = (1 << len(a)) - 1
-    row, window = whole, (1 << (2 * band + 1)) - 1
-    for j, run in enumerate(b.tolist()):
-        if match := places.get(run, 0):
-            match &= window << (j - band) if j >= band else window >> (band - j)
-            kept = row & match
+    places = {run: i for i, run in enumerate(a.tolist())}
+    at = [places.get(run, -1) for run in b.tolist()]
+    widest = int(max(n, m) - need) + 1
+    band = min(NARROW, widest)
+    while (matched := head + tail + _banded_matches(at, band)) < need and band < widest:
+        band = min(2 * band, widest)
+    return matched / (n + m - matched) if matched >= need else 0.0
+
+
+def _banded_matches(at: list[int], band: int) -> int:
+    """Length of the longest common subsequence, given where each element of the one sequence is in the other.
+
+    Places may differ by ``band`` at most. This is the bit-parallel method, which treats a row of the alignment
+    as one number, with a cleared bit for each match. A row only holds the places that are inside the band.
+    """
+    width = 2 * band + 1
+    row = whole = (1 << width) - 1  # bit i is place j - band + i
+    matched = 0
+    for j, place in enumerate(at):
+        if place >= 0 and 0 <= (i := place - j + band) < width:
+            kept = row & (1 << i)
             row = ((row + kept) | (row - kept)) & whole
-    matched = head + tail + len(a) - row.bit_count()
-    similarity = matched / (n + m - matched)
-    return similarity if similarity >= least else 0.0
+        matched += not row & 1
+        row = row >> 1 | 1 << (width - 1)
+    return matched + width - row.bit_count()
 
 
 def _by_text(texts: DataFrame, schema: str, describe) -> DataFrame:
@@ -161,9 +173,9 @@ def _bands(runs: np.ndarray, first: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), keys.ravel())
 
 
-def _small_runs(runs: np.ndarray, first: np.ndarray) -> pa.Array:
-    small = (runs >> np.uint64(32)).astype(np.uint32)
-    return pa.array([small[a:z].tobytes() for a, z in zip(first[:-1], first[1:]) if z > a], pa.binary())
+def _all_runs(runs: np.ndarray, first: np.ndarray) -> pa.Array:
+    ends = np.unique(first).astype(np.int32)  # texts without runs have no row
+    return pa.ListArray.from_arrays(ends, runs.view(np.int64))
 
 
 def _linked(pairs: DataFrame, runs: DataFrame, similarity: float) -> DataFrame:
@@ -177,9 +189,7 @@ def _linked(pairs: DataFrame, runs: DataFrame, similarity: float) -> DataFrame:
             good = [
                 i
                 for i in range(len(batch))
-                if aligned_similarity(
-                    np.frombuffer(x[i].as_buffer(), np.uint32), np.frombuffer(y[i].as_buffer(), np.uint32), similarity
-                )
+                if aligned_similarity(x[i].values.to_numpy(), y[i].values.to_numpy(), similarity)
             ]
             yield batch.select(["a", "b"]).take(pa.array(good, pa.int64()))
 
@@ -217,23 +227,6 @@ def _components(links: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("class").alias("id"), "class").distinct())
 
 
-def _run_counts(texts: DataFrame) -> np.ndarray:
-    """How often runs occur in ``runs``, by the first bits of their hashes."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << COUNTED_BITS, np.int64)
-        for batch in batches:
-            for runs in batch.column("runs"):
-                np.add.at(total, np.frombuffer(runs.as_buffer(), np.uint32) >> (32 - COUNTED_BITS), 1)
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["slot", "n"])
-
-    found = texts.select("runs").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(1 << COUNTED_BITS, np.int64)
-    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
-    return counts
-
-
 def _rare_pairs(texts: DataFrame, similarity: float) -> DataFrame:
     """Pairs ``a``, ``b`` of ``texts`` (``id``, ``class``, ``runs``) in different classes that may be similar enough.
 
@@ -242,29 +235,14 @@ def _rare_pairs(texts: DataFrame, similarity: float) -> DataFrame:
     start of both, and nearer in the shorter one. This holds in any order; with rare runs first, texts
     that share just a common passage hardly meet.
     """
-    counts = texts.sparkSession.sparkContext.broadcast(_run_counts(texts))
     share = similarity / (1 + similarity)
-
-    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, value in enumerate(batch.column("runs")):
-                runs = np.frombuffer(value.as_buffer(), np.uint32)
-                often = counts.value[runs >> (32 - COUNTED_BITS)]
-                order = np.lexsort((runs, often))[: len(runs) - math.ceil(similarity * len(runs) - 1e-6) + 1]
-                place = np.flatnonzero(often[order] > 1)
-                of_text = pa.array(np.full(len(place), row))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("id").take(of_text),
-                        batch.column("class").take(of_text),
-                        pa.array(runs[order[place]].view(np.int32)),
-                        pa.array(np.full(len(place), len(runs))),
-                        pa.array(len(runs) - place),
-                    ],
-                    ["id", "class", "run", "size", "left"],
-                )
-
-    rare = texts.mapInArrow(start, "id binary, class binary, run int, size long, left long")
+    single = texts.select("id", "class", F.size("runs").cast("long").alias("size"), F.explode("runs").alias("run"))
+    often = cut_lineage(single.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+    # Runs that only one text has come first. They match nothing, so it is enough to know how many there are.
+    common = marked(single, often, "run").where("_may").drop("_may").join(often, "run")
+    own = Window.partitionBy("id")
+    place = F.col("size") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("n", "run")) - 1
+    rare = common.withColumn("left", F.col("size") - place).where(F.col("left") >= similarity * F.col("size") - 1e-6).drop("n")
     rare = cut_lineage(rare.withColumn("early", F.col("left") >= 2 * share * F.col("size") - 1e-6))
     # Texts of the class that most texts with a run are in are only compared with the others.
     usual = F.mode(F.xxhash64("class"), deterministic=True).alias("usual")
@@ -296,8 +274,10 @@ def text_classes(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("weight"), "id"))
     central = members.withColumn("place", place).where(F.col("place") <= CENTRAL)
     central = cut_lineage(central.select("bucket", "place", F.struct("weight", "id").alias("hub")))
-    runs = _by_text(texts, "binary", _small_runs).withColumnRenamed("value", "runs")
-    runs = cut_lineage(runs.join(weights.select("id"), "id", "left_semi"))
+    # Texts that meet no other are left out before their runs are moved.
+    meeting = cut_lineage(weights.select("id"))
+    runs = _by_text(marked(texts, meeting, "id").where("_may"), "array<long>", _all_runs).withColumnRenamed("value", "runs")
+    runs = cut_lineage(runs.join(meeting, "id", "left_semi"))
 
     # First each text with the most central one that it meets.
     first = members.join(central.where("place = 1"), "bucket").groupBy("id").agg(F.max("hub").alias("hub"))

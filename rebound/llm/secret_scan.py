@@ -35,6 +35,8 @@ _ANY_HEX = re.compile(r"(?:[0-9a-fA-F]{2}){32,}")
 _TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 
 SEQUENCE, INTEGER, OCTETS, OBJECT_ID = 0x30, 0x02, 0x04, 0x06
+#: Bytes that the cipher, the key derivation and its options of an OpenSSH key take at most, each.
+OPENSSH_FIELD = 1024
 
 
 def _der(data: bytes, at: int, end: int) -> tuple[int, int, int] | None:
@@ -95,19 +97,25 @@ def _after_fields(data: bytes, at: int, n: int) -> int | None:
 
 
 def _openssh_fields(data: bytes) -> int | None:
-    """The place after the mark, cipher, key derivation and its options."""
+    """The place after the mark, cipher, key derivation and its options, none of which is long."""
     mark = b"openssh-key-v1\0"
-    return _after_fields(data, len(mark), 3) if data.startswith(mark) else None
+    at = len(mark)
+    for _ in range(3) if data.startswith(mark) else ():
+        after = _after_fields(data, at, 1)
+        if after is None or after - at > 4 + OPENSSH_FIELD:
+            return None
+        at = after
+    return at if data.startswith(mark) else None
 
 
-def _openssh_size(data: bytes) -> int:
-    """Bytes of the OpenSSH key that data starts with; all of them if it is cut off or damaged."""
+def _openssh_end(data: bytes) -> int | None:
+    """The place after the OpenSSH key that data starts with, if it is all there."""
     at = _openssh_fields(data)
     if at is None or at + 4 > len(data):
-        return len(data)
+        return None
     keys = int.from_bytes(data[at : at + 4])  # public keys, then one field with the private ones
     end = _after_fields(data, at + 4, min(keys, len(data)) + 1)
-    return len(data) if end is None else min(end, len(data))
+    return end if end is not None and end <= len(data) else None
 
 
 def is_signed_token(token: str) -> bool:
@@ -149,7 +157,14 @@ def _encoded_key(text: str, start: int) -> tuple[str, int] | None:
             return None  # spares reading on
         size = outer[2]
     else:
-        size = _openssh_size(_base64(text, start)[0])
+        most = 8 * OPENSSH_FIELD
+        data, _ = _base64(text, start, most)
+        if not is_openssh_key(data):
+            return None
+        while (size := _openssh_end(data)) is None and len(data) >= most * 3 // 4:
+            most *= 4
+            data, _ = _base64(text, start, most)
+        size = size or len(data)  # a key that is cut off or damaged reaches up to the end
     data, end = _base64(text, start, -(-size * 4 // 3))
     kind = _key_kind(data)
     return (kind, end) if kind else None

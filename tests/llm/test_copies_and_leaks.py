@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import time
 from collections import Counter, defaultdict
 from difflib import SequenceMatcher
 
@@ -50,6 +51,16 @@ def test_similarity_at_the_limit_counts():
         assert aligned_similarity(a, b, 0.8) == 0.8
 
 
+def test_very_long_near_copies_are_aligned_fast():
+    rng = np.random.default_rng(3)
+    a = rng.permutation(300_000)
+    b = np.delete(a, rng.integers(0, len(a), 90))
+    b[rng.integers(0, len(b), 8_000)] = -1 - np.arange(8_000)
+    begin = time.process_time()
+    assert aligned_similarity(a, b, 0.8) == pytest.approx(len(np.intersect1d(a, b)) / len(np.union1d(a, b)))
+    assert time.process_time() - begin < 10  # all places against all others take minutes
+
+
 def edited(text: str, seed: int, edits: int) -> str:
     words = text.split(" ")
     rng = random.Random(seed)
@@ -158,4 +169,6 @@ def test_leaks(spark, odd, none):
     assert len(found) == 10 and min(r.score for r in found) > 0.5
     assert {r.doc_id for r in without_leaks(docs, bench).collect()} == {30, 31}
     assert find_leaks(odd, bench).count() == 0 and without_leaks(odd, bench).count() == odd.count()
+    few = find_leaks(docs, bench.unionByName(bench), index_chars=100).collect()  # many indexes, repeated items
+    assert sorted(few) == sorted(found * 2)
     assert find_leaks(none, bench).count() == 0 and find_leaks(docs, bench.limit(0)).count() == 0

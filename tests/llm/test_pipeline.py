@@ -6,6 +6,20 @@ import corpus_pipeline
 from tests.llm.conftest import SCHEMA, odd_rows, prose
 
 
+def test_the_same_documents_stay_on_any_number_of_cores(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("corpus"))
+    rows = [(i, prose(i % 70, 60)) for i in range(100)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(9).write.parquet(f"{folder}/documents")
+    cores = "spark.sql.leafNodeDefaultParallelism"
+    try:
+        spark.conf.set(cores, "2")
+        left = corpus_pipeline.near_copies_out(spark, spark.read.parquet(f"{folder}/documents"), folder)
+        spark.conf.set(cores, "16")  # cores join before the result is read
+        assert sorted(r.doc_id % 70 for r in left.collect()) == list(range(70))
+    finally:
+        spark.conf.unset(cores)
+
+
 def test_stages(spark, tmp_path_factory, none):
     folder = str(tmp_path_factory.mktemp("corpus"))
     item = prose(900, 30)
