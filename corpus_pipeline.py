@@ -15,6 +15,7 @@ from rebound.llm.leaks import without_leaks
 from rebound.llm.near_copies import near_copies
 from rebound.llm.quality import good_documents, learn_field
 from rebound.llm.secret_scan import redact_secrets
+from rebound.llm.sieve import without_keys
 from rebound.session import cut_lineage
 
 
@@ -24,10 +25,17 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def near_copies_out(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each class of exact and near copies."""
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())  # ids may repeat
-    first = near_copies(numbered, key="_row").where("first_copy")
-    return numbered.join(first, "_row", "left_semi").select(docs.columns)
+    """Keep one document of each class of exact and near copies.
+
+    Ids may repeat, so documents are told apart by their file and their place in it. These stay the same
+    however many executors there are and however they split the files.
+    """
+    if not docs.inputFiles():
+        docs = cut_lineage(docs)
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    numbered = docs.select("*", place.alias("_row"))
+    copies = cut_lineage(near_copies(numbered, key="_row").where("not first_copy").select("_row"))
+    return without_keys(numbered, copies, "_row").select(docs.columns)
 
 
 def benchmark_out(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
