@@ -91,9 +91,12 @@ def daily_effort(joined: DataFrame, by: Sequence[str] = (), config: StudyConfig
     ``n_vessels`` counts distinct vessels of the whole join in the date's year (all groups,
     all days, before any season filter), so the per-vessel columns divide by that count.
     """
-    sums = daily_sums(joined, by, config)
-    counts = F.broadcast(yearly_vessel_counts(joined))
-    return sums.join(counts, "year", "left").select(
+    return per_vessel_effort(daily_sums(joined, by, config), yearly_vessel_counts(joined), by)
+
+
+def per_vessel_effort(sums: DataFrame, counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Daily sums with their year's ``n_vessels`` from ``counts`` (one row per year), also divided by it."""
+    return sums.join(F.broadcast(counts), "year", "left").select(
         *by,
         *EFFORT_COLUMNS[:5],
         "hours",

@@ -13,6 +13,8 @@ and "by vessel" use the fleet presets over many small series.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,12 +32,12 @@ from rebound.operators import reports as rep
 from rebound.operators import trips as trp
 from rebound.operators import vessels as ves
 from rebound.operators.placebo import placebo_recovery
-from rebound.plans.merge import merge_arrivals, read_vessel_days
+from rebound.plans.merge import merge_backlog, read_vessel_days
 from rebound.plans.study import Study, run_study
-from rebound.session import cut_lineage, job_folder, work_folder
+from rebound.session import cut_lineage, job_folder
 from rebound.plans.vintages import compute_vintages
 from rebound.sources import stages
-from rebound.sources.tables import CATALOG, conform, read_inputs, read_table, table_path
+from rebound.sources.tables import catalog_name, conform, read_inputs, read_table, table_path
 
 GROUP = ("species_group",)
 STATE = ("state",)
@@ -73,13 +75,12 @@ def moving_pings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_activity_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Vessel-day table filled by merging arrival batches into it, as ``daily_activity`` returns it.
+    """The lasting vessel-day table, after merging all that has arrived since the last call into it.
 
-    Starts with an empty table and merges all arrival days so far. A lasting table is kept current by
-    calling ``merge_arrivals`` on it as reports arrive.
+    Returns the same rows as ``daily_activity``. The feed at ``root`` must only grow.
     """
-    table = f"{work_folder(spark, 'daily_activity_merge')}/table"
-    merge_arrivals(spark, _study(spark, root).pings, table)
+    table = f"{job_folder(spark, 'daily_activity_merge', root)}/vessel_days"
+    merge_backlog(spark, read_table(spark, root, "pings"), table)
     return read_vessel_days(spark, table)
 
 
@@ -465,11 +466,15 @@ def placebo_study(spark: SparkSession, root: str) -> DataFrame:
 
 def recovery_vintages(spark: SparkSession, root: str) -> DataFrame:
     """Recovery per species group as it looked at the start of each month after the shock, from the
-    reports received by then. Vintages are kept; a new run replaces those that it computes."""
-    table = f"{job_folder(spark, 'recovery_vintages', root)}/vintages"
+    reports received by then. Catalog table ``recovery_vintages`` keeps them; a new run replaces those that it
+    computes, also where a group or a whole vintage has no row any more."""
+    home, name = job_folder(spark, "recovery_vintages", root), "recovery_vintages"
     found = compute_vintages(*read_inputs(spark, root), months=range(5, 13))
-    found.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(table)
-    return spark.read.schema(found.schema).parquet(table).select(found.columns)
+    if stages.stage_done(spark, home, "vintages", name):
+        computed = [dt.date(TOTAL.treated_year, month, 1) for month in range(5, 13)]
+        kept = stages.load_stage(spark, home, "vintages", name).where(~F.col("as_of").isin(computed))
+        found = kept.unionByName(found)
+    return spark.table(stages.publish(spark, stages.save_stage(found.coalesce(1), home, "vintages", name), name))
 
 
 def loss_uncertainty_fleet(spark: SparkSession, root: str) -> DataFrame:
@@ -510,7 +515,8 @@ def fleet_return_curve(spark: SparkSession, root: str) -> DataFrame:
 
 def landings_per_effort_fleet(spark: SparkSession, root: str) -> DataFrame:
     """Landed weight and value per hour at sea for each species group and year."""
-    return chg.landings_per_effort(vessel_year_summary(spark, root), _study(spark, root).vessels)
+    study = _study(spark, root)
+    return chg.landings_per_effort(rep.vessel_year_summary(study.activity, study.landings), study.vessels)
 
 
 def clean_reports(spark: SparkSession, root: str) -> DataFrame:
@@ -519,10 +525,7 @@ def clean_reports(spark: SparkSession, root: str) -> DataFrame:
     The feed is read as catalog table ``raw_reports``, which is made over the input files unless
     ``root`` is a catalog schema. ``rejected_reports`` holds what was left out, with the reason.
     """
-    if root.startswith(CATALOG):
-        raw = f"{root.removeprefix(CATALOG)}.pings"
-    else:
-        raw = stages.publish(spark, table_path(root, "pings"), "raw_reports")
+    raw = catalog_name(root, "pings") or stages.publish(spark, table_path(root, "pings"), "raw_reports")
     pings = conform(spark.table(raw), "pings")
     home = job_folder(spark, "feed", root)
     rejected = stages.save_stage(feed.rejected_reports(pings), home, "feed", "rejected_reports")
@@ -562,6 +565,6 @@ def recovery_study_run(spark: SparkSession, root: str) -> DataFrame:
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "FLEET", "SERIES", "TOTAL", "GROUP", "STATE", "PORT", "VESSEL",
-    "Study", "run_study", "join_on_keys", "cut_lineage", "compute_vintages", "CATALOG", "conform", "read_inputs", "read_table", "table_path", "chg", "feed", "trp", "placebo_recovery", "job_folder", "work_folder", "merge_arrivals", "read_vessel_days", "stages", "act", "eff", "land", "mdl", "pnl", "rec", "rep", "ves",
+    "Study", "run_study", "join_on_keys", "cut_lineage", "compute_vintages", "catalog_name", "conform", "dt", "read_inputs", "read_table", "table_path", "chg", "feed", "trp", "placebo_recovery", "job_folder", "merge_backlog", "read_vessel_days", "stages", "act", "eff", "land", "mdl", "pnl", "rec", "rep", "ves",
     "annotations",
 }]

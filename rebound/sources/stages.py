@@ -46,10 +46,10 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
     """Create a small file (creating a new file is atomic on Hadoop file systems)."""
     fs, p = _fs(spark, path)
-    out = fs.create(p, False)
+    out = fs.create(p, overwrite)
     out.write(bytearray(text.encode()))
     out.close()
 
@@ -62,15 +62,19 @@ def read_text(spark: SparkSession, path: str) -> str:
     return text
 
 
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, size and time of change of the file at ``path``, or of all files under it."""
+    fs, p = _fs(spark, path)
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append((str(f.getPath().toString()), f.getLen(), f.getModificationTime()))
+    return sorted(found)
+
+
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Changes when a file under ``paths`` is added, removed or written anew."""
-    found = []
-    for path in paths:
-        fs, p = _fs(spark, path)
-        files = fs.listFiles(p, True)
-        while files.hasNext():
-            f = files.next()
-            found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    found = [" ".join(map(str, f)) for path in paths for f in list_files(spark, path)]
     return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:16]
 
 
@@ -120,9 +124,16 @@ def save_stage(
 def publish(spark: SparkSession, path: str, name: str) -> str:
     """Make catalog table ``name`` show the Parquet files at ``path``, and return the name.
 
-    The table only points there: what it showed before stays where it is.
+    The table only points there: what it showed before stays where it is. A table that exists is pointed
+    to the new place in one step, so that readers always find one, unless its columns have changed.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        if spark.table(name).schema == spark.read.parquet(path).schema:
+            place = path.replace("'", "\\'")
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{place}'")
+            spark.catalog.refreshTable(name)
+            return name
+        spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(name, path=path, source="parquet")
     return name
 

@@ -8,12 +8,16 @@ so filters and column pruning still reach the Parquet scan.
 
 from __future__ import annotations
 
+import json
 import os
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rebound.sources.stages import list_files, read_text, write_text
+
 PINGS_SCHEMA = T.StructType(
     [
         T.StructField("vessel_rnpa", T.StringType()),
@@ -84,6 +88,8 @@ CARRIED = {"registry": "vesse"}
 
 # A study's inputs are tables of a catalog schema if their place starts with this.
 CATALOG = "catalog:"
+# They are the files that a snapshot lists if their place starts with this.
+SNAPSHOT = "snapshot:"
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -135,20 +141,54 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 def table_path(root: str, name: str) -> str:
     """Location of input table ``name`` under a data folder."""
-    return os.path.join(root, f"{name}.parquet")
+    return os.path.join(root.partition("?")[0], f"{name}.parquet")
+
+
+def catalog_name(root: str, name: str) -> str | None:
+    """The catalog table that input ``name`` is read from, if it is one; see ``read_table``."""
+    place, _, named = root.partition("?")
+    own = dict(parse_qsl(named)).get(name)
+    if not place.startswith(CATALOG) or (own and "." in own):
+        return own
+    return f"{place.removeprefix(CATALOG)}.{own or name}"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read input table ``name`` (``pings``, ``registry``, ``raw_landings`` or ``trips``) from ``root``: a folder of
-    Parquet tables, or ``catalog:`` and the name of a catalog schema."""
-    if root.startswith(CATALOG):
-        return conform(spark.table(f"{root.removeprefix(CATALOG)}.{name}"), name)
+    """Read input table ``name`` (``pings``, ``registry``, ``raw_landings`` or ``trips``) from ``root``.
+
+    That is a folder of Parquet tables, ``catalog:`` and the name of a catalog schema, or what
+    ``take_snapshot`` returned. After a ``?``, single inputs can be taken from catalog tables with other names, such as
+    dated versions: ``catalog:fleet?pings=positions_v_20230419&registry=vessels_v_20230803``.
+    """
+    if table := catalog_name(root, name):
+        return conform(spark.table(table), name)
+    if root.startswith(SNAPSHOT):
+        listed = json.loads(read_text(spark, root.partition("?")[0].removeprefix(SNAPSHOT)))
+        if name not in listed:
+            raise SchemaError(f"the snapshot has no table {name!r}")
+        return conform(spark.read.parquet(*(path for path, *_ in listed[name])), name)
     return conform(spark.read.parquet(table_path(root, name)), name)
 
 
+def take_snapshot(spark: SparkSession, root: str, place: str, names: tuple[str, ...] = STUDY_TABLES) -> str:
+    """List the files that now hold the inputs in a new file at ``place``; return the snapshot's root.
+
+    Jobs on that root read these files and no others, also if more arrive meanwhile, and a study that is
+    stopped can go on with them later.
+    """
+    listed = {}
+    for name in names:
+        files = [f for path in table_files(spark, root, name) for f in list_files(spark, path)]
+        listed[name] = [f for f in files if f[0].rpartition("/")[2][:1] not in "_."]
+    write_text(spark, place, json.dumps(listed))
+    return f"{SNAPSHOT}{place}"
+
+
 def table_files(spark: SparkSession, root: str, name: str) -> list[str]:
     """Folders or files that hold input table ``name``."""
-    if root.startswith(CATALOG):
+    if root.startswith(SNAPSHOT) and not catalog_name(root, name):
+        return [path for path, *_ in json.loads(read_text(spark, root.partition("?")[0].removeprefix(SNAPSHOT)))[name]]
+    if catalog_name(root, name):
         return sorted({os.path.dirname(f) for f in read_table(spark, root, name).inputFiles()})
     return [table_path(root, name)]
 

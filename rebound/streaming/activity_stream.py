@@ -7,8 +7,9 @@ the vessel-day table (see ``plans.merge``), which rewrites only the months that
 A micro-batch that is replayed after a restart replaces what it added before, so nothing counts
 twice. A table belongs to the checkpoint that fills it.
 
-The fleet job then brings the daily effort of the touched years up to date. Every day of a year is
-divided by that year's vessel count, so a new vessel changes them all.
+The fleet job then adds up the days of the touched months anew. Every day of a year is also divided by that
+year's vessel count. So that a new vessel doesn't change all of these days, the job keeps, beside them, which vessels were
+seen in each year, and readers divide.
 """
 
 from __future__ import annotations
@@ -19,9 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebound.config import StudyConfig, TOTAL
+from rebound.functions.columns import calendar_parts
 from rebound.operators.activity import moving_pings
-from rebound.operators.effort import EFFORT_COLUMNS, daily_effort, vessel_day_effort
-from rebound.plans.merge import fold, read_vessel_days
+from rebound.operators.effort import EFFORT_COLUMNS, daily_sums, per_vessel_effort, vessel_day_effort
+from rebound.plans.merge import fold, month_of, read_vessel_days
+from rebound.session import cut_lineage
 from rebound.sources.stages import path_exists
 from rebound.sources.tables import PINGS_SCHEMA, conform
 
@@ -41,10 +44,21 @@ def store_report_batch(spark: SparkSession, table: str, reports: DataFrame, batc
     reports = reports.withColumn("batch", F.lit(str(batch_id)))
     # One value per calendar year.
     years = [r[0] for r in reports.select(F.year("date")).distinct().collect()]
-    fold(spark, table, reports)
+    fold(spark, table, reports, finished=F.col("batch").cast("long") < batch_id)  # only the last one can be replayed
     return years
 
 
+def store_seen_vessels(spark: SparkSession, seen: str, joined: DataFrame, batch_id: int) -> None:
+    """Add the vessels that this micro-batch shows for the first time in a year."""
+    new = joined.select("year", "vessel_rnpa").distinct()
+    if path_exists(spark, seen):
+        before = spark.read.schema("vessel_rnpa string, batch long, year int").parquet(seen).where(F.col("batch") != batch_id)
+        new = new.join(before, ["year", "vessel_rnpa"], "left_anti")
+    new = new.withColumn("batch", F.lit(batch_id).cast("long")).coalesce(1)  # new vessels are few
+    writer = new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("batch", "year").parquet(seen)
+
+
 def run_vessel_day_stream(
     spark: SparkSession,
     feed: str,
@@ -85,17 +99,15 @@ def run_fleet_effort_stream(
     reports = report_stream(spark, feed, config, max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        years = store_report_batch(spark, vessel_day_table, batch, batch_id)
-        if not years:
+        batch = cut_lineage(batch)
+        if not store_report_batch(spark, vessel_day_table, batch, batch_id):
             return
-        current = read_vessel_days(spark, vessel_day_table).where(F.col("year").isin(years))
-        effort = daily_effort(vessel_day_effort(current, vessels), by, config)
-        (
-            effort.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("year")
-            .parquet(effort_table)
-        )
+        months = [r[0] for r in batch.select(month_of("date")).distinct().collect()]  # one row per calendar month
+        days = calendar_parts(batch.select("date", "vessel_rnpa", "hours"))
+        store_seen_vessels(spark, f"{effort_table}/seen", vessel_day_effort(days, vessels), batch_id)
+        sums = daily_sums(vessel_day_effort(read_vessel_days(spark, vessel_day_table, months), vessels), by, config)
+        writer = sums.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")  # days times groups
+        writer.partitionBy("year", "month").parquet(f"{effort_table}/days")
 
     writer = reports.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -106,8 +118,10 @@ def run_fleet_effort_stream(
 
 
 def read_effort(spark: SparkSession, effort_table: str, by: Sequence[str] = ("species_group",)) -> DataFrame:
-    """The stored daily effort table in its published column order; no rows before the first report."""
-    if not path_exists(spark, effort_table):
+    """The stored daily effort in its published column order, by the vessels seen so far in each year; no rows before
+    the first report."""
+    if not path_exists(spark, f"{effort_table}/days"):
         kinds = {"date": "date", "yday": "int", "year": "int", "month": "int", "n_vessels": "long"}
         return spark.createDataFrame([], ", ".join(f"{c} {kinds.get(c, 'string' if c in by else 'double')}" for c in (*by, *EFFORT_COLUMNS)))
-    return spark.read.parquet(effort_table).select(*by, *EFFORT_COLUMNS)
+    counts = spark.read.parquet(f"{effort_table}/seen").groupBy("year").agg(F.count(F.lit(1)).alias("n_vessels"))
+    return per_vessel_effort(spark.read.parquet(f"{effort_table}/days"), counts, by)

@@ -6,15 +6,18 @@ Reports here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from rebound.operators.activity import daily_activity, moving_pings
-from rebound.plans.merge import done_batches, fold, merge_arrivals, pending_reports, read_vessel_days
+from rebound.operators.effort import daily_effort, vessel_day_effort
+from rebound.plans.merge import done_batches, fold, merge_arrivals, merge_backlog, pending_reports, read_vessel_days
+from rebound.sources.stages import read_text, write_text
 from rebound.sources.tables import PINGS_SCHEMA
-from rebound.streaming.activity_stream import run_vessel_day_stream, store_report_batch
+from rebound.streaming.activity_stream import read_effort, run_fleet_effort_stream, run_vessel_day_stream, store_report_batch
 from tests.conftest import assert_same_rows
 
 UTC = dt.timezone.utc
@@ -97,6 +100,38 @@ def test_merge_takes_reports_without_an_arrival_time(spark):
     assert_same_rows(read_vessel_days(spark, table).collect(), daily_activity(pings).collect())
 
 
+def test_files_and_recent_batches_stay_few(spark):
+    start = dt.datetime(2020, 3, 1, tzinfo=UTC)
+    rows = [("a", start + dt.timedelta(hours=i % 3), 2020, 1.0, 2.0, 3.0, 0.0, 1.0, start + dt.timedelta(days=i)) for i in range(40)]
+    pings, folder = spark.createDataFrame(rows, PINGS_SCHEMA), _folder()
+    assert merge_backlog(spark, pings, f"{folder}/days", days=2) == 20
+    stored = spark.read.parquet(f"{folder}/days/days")
+    assert len(stored.inputFiles()) == 2 and {len(r.recent) for r in stored.collect()} <= {2, 3, 4}
+    assert_same_rows(read_vessel_days(spark, f"{folder}/days").collect(), daily_activity(pings).collect())
+    assert merge_backlog(spark, pings, f"{folder}/days") == 1  # only the last day again
+    assert read_vessel_days(spark, f"{folder}/days").first().hours == 40
+
+
+def test_a_cut_off_state_is_passed_over(spark):
+    pings, table = _pings(spark), f"{_folder()}/vessel_days"
+    merge_arrivals(spark, pings, table)
+    before = read_vessel_days(spark, table).collect()
+    newest = max((json.loads(read_text(spark, f"{table}/state-{i}"))["version"], i) for i in (0, 1))[1]
+    write_text(spark, f"{table}/state-{1 - newest}", '{"version": 99, "slo', overwrite=True)
+    assert_same_rows(read_vessel_days(spark, table).collect(), before)
+
+
+def test_fleet_effort_keeps_its_vessel_counts(spark):
+    pings, base = _pings(spark), _folder()
+    vessels = spark.createDataFrame([("a", "tuna", "X", 10.0), ("c", "tuna", "X", 20.0), ("b", "shark", "Y", 5.0), ("b", "shark", "Y", 5.0)], "vessel_rnpa string, species_group string, state string, engine_power_kw double")
+    arrival = F.to_date("received_at")
+    for part in (arrival < "2020-03-02", arrival >= "2020-03-02"):
+        pings.where(part).coalesce(1).write.parquet(f"{base}/feed", mode="append")
+        run_fleet_effort_stream(spark, f"{base}/feed", vessels, f"{base}/days", f"{base}/effort", f"{base}/checkpoint")
+    wanted = daily_effort(vessel_day_effort(daily_activity(pings), vessels), ("species_group",))
+    assert_same_rows(read_effort(spark, f"{base}/effort").collect(), wanted.collect())
+
+
 def test_merge_of_nothing_gives_an_empty_table(spark):
     idle = _pings(spark).where("speed = 0")
     table = f"{_folder()}/vessel_days"

@@ -13,7 +13,7 @@ from rebound.plans import jobs
 from rebound.plans.study import STAGES, run_study
 from rebound.session import job_folder
 from rebound.sources import stages
-from rebound.sources.tables import STUDY_TABLES, conform, read_inputs
+from rebound.sources.tables import STUDY_TABLES, conform, read_inputs, take_snapshot
 from tests.conftest import assert_same_rows
 
 NAMES = [name for _, name, _ in STAGES]
@@ -76,6 +76,30 @@ def test_jobs_without_qualifying_reports(spark, data_dir, job):
     assert result.count() == 0 and result.columns
 
 
+def test_a_snapshot_keeps_its_files(spark, data_dir):
+    root = _copy(spark, data_dir)
+    snapshot = take_snapshot(spark, root, f"{root}/listed.json")
+    home = job_folder(spark, "recovery_study", snapshot)
+    run_study(spark, snapshot, home, stop_after="daily_activity")
+    before = jobs.daily_activity(spark, snapshot).collect()
+    spark.read.parquet(f"{root}/pings.parquet").limit(50).write.mode("append").parquet(f"{root}/pings.parquet")
+    assert_same_rows(jobs.daily_activity(spark, snapshot).collect(), before)
+    assert run_study(spark, snapshot, home).stages_run == NAMES[1:]  # goes on in spite of the new reports
+
+
+def test_inputs_with_dated_names(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    spark.sql("CREATE DATABASE IF NOT EXISTS dated")
+    try:
+        for name, table in {"pings": "positions_v_20230419", "registry": "vessel_info_v_20230803", "raw_landings": "raw_landings"}.items():
+            spark.sql(f"CREATE TABLE dated.{table} USING parquet LOCATION '{folder}/{name}.parquet'")
+        wanted = jobs.classify_vessels(spark, folder).collect()
+        for root in ("catalog:dated?pings=positions_v_20230419&registry=vessel_info_v_20230803", f"{folder}?registry=dated.vessel_info_v_20230803"):
+            assert_same_rows(jobs.classify_vessels(spark, root).collect(), wanted)
+    finally:
+        spark.sql("DROP DATABASE dated CASCADE")
+
+
 def test_inputs_from_a_catalog(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     spark.sql("CREATE DATABASE IF NOT EXISTS landed")

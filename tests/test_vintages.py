@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import functions as F
 
@@ -31,3 +32,12 @@ def test_vintages_are_replaced_not_doubled(spark, data_dir):
     first = jobs.recovery_vintages(spark, root).collect()
     assert_same_rows(jobs.recovery_vintages(spark, root).collect(), first)
     assert {r.as_of.month for r in first} <= set(range(5, 13))
+
+
+def test_vintages_without_rows_go(spark, data_dir):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name, table in zip(("pings", "registry", "raw_landings"), read_inputs(spark, os.path.join(data_dir, "sf0.001"))):
+        table.write.parquet(f"{root}/{name}.parquet")
+    assert jobs.recovery_vintages(spark, root).count() > 0
+    spark.read.parquet(os.path.join(data_dir, "sf0.001", "pings.parquet")).where("speed < 0").write.mode("overwrite").parquet(f"{root}/pings.parquet")
+    assert jobs.recovery_vintages(spark, root).count() == spark.table("recovery_vintages").count() == 0
