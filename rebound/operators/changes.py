@@ -36,6 +36,30 @@ def effort_change_map(pings: DataFrame, vessels: DataFrame, config: StudyConfig
     )
 
 
+def landings_map(pings: DataFrame, landings: DataFrame, config: StudyConfig = TOTAL, cell: float = 0.5) -> DataFrame:
+    """Landed weight and value per species group, year and grid cell: each vessel's landings of a year spread over its
+    positions in that year, by hours. Landings of vessels without positions get null cells.
+
+    Hours are summed per vessel, year and cell first, so the join with landings doesn't see single reports.
+    """
+    lo, hi = config.years
+    lower = lambda c: (F.floor(F.col(c) / cell) * cell).cast("double")
+    usable = (F.col("speed") > 0) & F.col("year").between(lo, hi) & (F.col("hours") > 0)
+    for c in ("hours", "latitude", "longitude"):
+        usable = usable & F.col(c).isNotNull() & ~F.isnan(c)
+    hours = (
+        pings.where(usable)
+        .groupBy("vessel_rnpa", F.year(utc_date("datetime")).alias("year"), lower("latitude").alias("lat_cell"), lower("longitude").alias("lon_cell"))
+        .agg(F.sum("hours").alias("hours"))
+    )
+    of_year = hours.groupBy("vessel_rnpa", "year").agg(F.sum("hours").alias("all_hours"))
+    shares = hours.join(of_year, ["vessel_rnpa", "year"]).withColumn("share", F.col("hours") / F.col("all_hours"))
+    spread = landings.join(shares, ["vessel_rnpa", "year"], "left").withColumn("share", F.coalesce("share", F.lit(1.0)))
+    return spread.groupBy("species_group", "year", "lat_cell", "lon_cell").agg(
+        *(F.sum(F.col(c) * F.col("share")).alias(c) for c in ("landed_weight", "value")), F.count_distinct("vessel_rnpa").alias("n_vessels")
+    )
+
+
 def fleet_return_curve(joined: DataFrame, config: StudyConfig = TOTAL) -> DataFrame:
     """Of the vessels that fished before the shock's day of the year, how many have gone out again by each
     day after it, per species group and year."""

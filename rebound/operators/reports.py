@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rebound.config import StudyConfig, TOTAL
-from rebound.functions.columns import MICROS_PER_HOUR, utc_year
+from rebound.functions.columns import MICROS_PER_HOUR, utc_date, utc_year
 from rebound.operators.activity import vessel_year_activity
 
 
@@ -55,3 +57,33 @@ def vessel_year_summary(activity: DataFrame, landings: DataFrame, config: StudyC
     return active.join(landed, ["vessel_rnpa", "year"], "full").select(
         "vessel_rnpa", "year", "active_days", "hours", "landed_weight", "value"
     )
+
+
+def study_coverage(
+    pings: DataFrame, registry: DataFrame, eligible: DataFrame, landings: DataFrame, vessels: DataFrame, config: StudyConfig = TOTAL
+) -> DataFrame:
+    """Reports, vessels and hours per stored year and outcome: used by the study, or the first step that leaves them out.
+
+    Reports are added up per vessel before they meet what is known about it.
+    """
+    lo, hi = config.years
+    first = (
+        F.when(F.col("year").between(lo, hi), None).otherwise("other year"),
+        F.when(F.col("speed") > 0, None).otherwise("not moving"),
+        F.when(F.col("vessel_rnpa").isNull(), "no key"),
+    )
+    late = F.dayofyear(utc_date("datetime")) > config.season[1]
+    sums = pings.groupBy("year", "vessel_rnpa", F.coalesce(*first).alias("dropped"), late.alias("late"))
+    sums = sums.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("hours"), F.lit(0.0)).alias("hours"))
+    steps = [t.select("vessel_rnpa", F.lit(i).alias("step"), F.lit(0).alias("rows")).distinct() for i, t in enumerate((registry, eligible, landings), 1)]
+    steps.append(vessels.groupBy("vessel_rnpa").agg(F.lit(4).alias("step"), F.count(F.lit(1)).cast("int").alias("rows")))
+    # A vessel passes the steps in their order; the first missing one decides.
+    known = functools.reduce(DataFrame.unionByName, steps).groupBy("vessel_rnpa").agg(F.collect_set("step").alias("steps"), F.max("rows").alias("rows"))
+    has = lambda step: F.coalesce(F.array_contains("steps", step), F.lit(False))
+    missing = [F.when(~has(i), name) for i, name in enumerate(("not registered", "not eligible", "no landings", "no group"), 1)]
+    outcome = F.coalesce("dropped", *missing, F.when(F.col("late"), "out of season"), F.lit("used"))
+    rows = sums.join(known, "vessel_rnpa", "left").withColumn("outcome", outcome)
+    counted = F.when(F.col("outcome") == "used", F.col("hours") * F.col("rows")).otherwise(0.0)
+    return rows.groupBy("year", "outcome").agg(
+        F.sum("n").alias("n_reports"), F.count_distinct("vessel_rnpa").alias("n_vessels"), F.sum("hours").alias("hours"), F.sum(counted).alias("counted_hours")
+    )

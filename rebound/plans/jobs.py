@@ -31,7 +31,12 @@ from rebound.operators import recovery as rec
 from rebound.operators import reports as rep
 from rebound.operators import trips as trp
 from rebound.operators import vessels as ves
+from rebound.operators.breaks import effort_breaks
+from rebound.operators.controls import fitted_control
+from rebound.operators.influence import vessel_influence
 from rebound.operators.placebo import placebo_recovery
+from rebound.operators.pooling import port_change
+from rebound.plans.feed_versions import publish_versions, version_changes
 from rebound.plans.merge import merge_backlog, read_vessel_days
 from rebound.plans.study import Study, run_study
 from rebound.session import cut_lineage, job_folder
@@ -464,6 +469,27 @@ def placebo_study(spark: SparkSession, root: str) -> DataFrame:
     return total.unionByName(fleet.withColumnRenamed("species_group", "series").select(columns))
 
 
+def effort_breaks_fleet(spark: SparkSession, root: str) -> DataFrame:
+    """When each species group's activity moved to another level, found without knowing the shock date."""
+    return effort_breaks(_study(spark, root).joined)
+
+
+def fitted_control_fleet(spark: SparkSession, root: str) -> DataFrame:
+    """Lost effort per species group against the mix of control years that matched best before the shock."""
+    return fitted_control(_study(spark, root).daily_effort(GROUP))
+
+
+def port_change_pooled(spark: SparkSession, root: str) -> DataFrame:
+    """Change in days at sea after the shock per home port, with estimates that hold for small ports too."""
+    study = _study(spark, root)
+    return port_change(study.activity, study.vessels)
+
+
+def vessel_influence_fleet(spark: SparkSession, root: str) -> DataFrame:
+    """Lost effort and return day of each species group without each of its vessels in turn."""
+    return vessel_influence(cut_lineage(_study(spark, root).joined))
+
+
 def recovery_vintages(spark: SparkSession, root: str) -> DataFrame:
     """Recovery per species group as it looked at the start of each month after the shock, from the
     reports received by then. Catalog table ``recovery_vintages`` keeps them; a new run replaces those that it
@@ -502,6 +528,17 @@ def trip_loss_split(spark: SparkSession, root: str) -> DataFrame:
     return trp.trip_loss_split(trip_effort(spark, root))
 
 
+def rebuilt_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Voyages by the vessels' movement, and how many of their reports the trip log covers."""
+    return trp.rebuilt_trips(read_table(spark, root, "trips"), _study(spark, root).moving)
+
+
+def landings_map(spark: SparkSession, root: str) -> DataFrame:
+    """Where each year's landings were caught, by the positions of the vessels that landed them."""
+    study = _study(spark, root)
+    return chg.landings_map(study.pings, study.landings)
+
+
 def effort_change_map(spark: SparkSession, root: str) -> DataFrame:
     """Hours after the shock per species group and half-degree cell, against the control years."""
     study = _study(spark, root)
@@ -519,6 +556,20 @@ def landings_per_effort_fleet(spark: SparkSession, root: str) -> DataFrame:
     return chg.landings_per_effort(rep.vessel_year_summary(study.activity, study.landings), study.vessels)
 
 
+def study_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Every report of the feed by what became of it: used by the study, or dropped at which step."""
+    study = _study(spark, root)
+    return rep.study_coverage(study.pings, study.registry, study.eligible, study.landings, study.vessels)
+
+
+def feed_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the feed as it was on 19 April of each year, as catalog tables ``pings_v_YYYYMMDD``, and return
+    which past vessel-days each version changed. Studies read one with ``<folder>?pings=pings_v_YYYYMMDD``."""
+    dates = [dt.date(year, 4, 19) for year in range(TOTAL.years[0] + 1, TOTAL.years[1] + 2)]
+    names = publish_versions(spark, read_table(spark, root, "pings"), job_folder(spark, "feed_versions", root), dates)
+    return version_changes(spark.table(names[-1]), dates)
+
+
 def clean_reports(spark: SparkSession, root: str) -> DataFrame:
     """The position feed without repeats and unusable reports, as catalog table ``clean_reports``.
 
@@ -565,6 +616,6 @@ def recovery_study_run(spark: SparkSession, root: str) -> DataFrame:
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "FLEET", "SERIES", "TOTAL", "GROUP", "STATE", "PORT", "VESSEL",
-    "Study", "run_study", "join_on_keys", "cut_lineage", "compute_vintages", "catalog_name", "conform", "dt", "read_inputs", "read_table", "table_path", "chg", "feed", "trp", "placebo_recovery", "job_folder", "merge_backlog", "read_vessel_days", "stages", "act", "eff", "land", "mdl", "pnl", "rec", "rep", "ves",
+    "Study", "run_study", "join_on_keys", "cut_lineage", "compute_vintages", "catalog_name", "conform", "dt", "effort_breaks", "fitted_control", "vessel_influence", "port_change", "publish_versions", "version_changes", "read_inputs", "read_table", "table_path", "chg", "feed", "trp", "placebo_recovery", "job_folder", "merge_backlog", "read_vessel_days", "stages", "act", "eff", "land", "mdl", "pnl", "rec", "rep", "ves",
     "annotations",
 }]

@@ -419,6 +419,58 @@ WHERE vessel_rnpa IS NOT NULL AND speed >= 0 AND NOT isnan(speed) AND hours >= 0
 GROUP BY ALL"""
 
 
+REBUILT_TRIPS_SQL = _with(
+    _TRIP_EFFORT,
+    """reports AS (
+  SELECT s.vessel_rnpa, s.datetime, s.hours, t.departed_at IS NOT NULL AND (t.returned_at IS NULL OR s.datetime < t.returned_at) AS logged
+  FROM sent s LEFT JOIN trip t ON t.vessel_rnpa = s.vessel_rnpa AND t.departed_at = s.departed_at WHERE s.vessel_rnpa IS NOT NULL
+),
+gaps AS (
+  SELECT *, CASE WHEN datetime - lag(datetime) OVER (PARTITION BY vessel_rnpa ORDER BY datetime) <= INTERVAL 24 HOURS THEN 0 ELSE 1 END AS starts
+  FROM reports
+),
+runs AS (SELECT *, SUM(starts) OVER (PARTITION BY vessel_rnpa ORDER BY datetime) AS voyage FROM gaps)""",
+) + """
+SELECT vessel_rnpa, MIN(datetime) AS started_at, MAX(datetime) AS ended_at, COUNT(*) AS n_reports, COALESCE(SUM(hours), 0) AS hours,
+       COUNT(*) FILTER (logged) AS n_logged
+FROM runs GROUP BY vessel_rnpa, voyage"""
+LANDINGS_MAP_SQL = _with(f"""sent AS (
+  SELECT vessel_rnpa, year(timezone('UTC', datetime)) AS year, hours, floor(latitude * 2) / 2 AS lat_cell, floor(longitude * 2) / 2 AS lon_cell,
+         SUM(hours) OVER (PARTITION BY vessel_rnpa, year(timezone('UTC', datetime))) AS all_hours
+  FROM pings WHERE speed > 0 AND year BETWEEN {_LO} AND {_HI} AND hours > 0 AND NOT isnan(hours) AND NOT isnan(latitude) AND NOT isnan(longitude)
+)""") + """
+SELECT species_group, l.year, lat_cell, lon_cell, SUM(landed_weight * COALESCE(hours / all_hours, 1)) AS landed_weight,
+       SUM(value * COALESCE(hours / all_hours, 1)) AS value, COUNT(DISTINCT l.vessel_rnpa) AS n_vessels
+FROM landings l LEFT JOIN sent s ON s.vessel_rnpa = l.vessel_rnpa AND s.year = l.year GROUP BY ALL"""
+STUDY_COVERAGE_SQL = _with(f"""judged AS (
+  SELECT year, vessel_rnpa, hours, CASE
+    WHEN year NOT BETWEEN {_LO} AND {_HI} THEN 'other year'
+    WHEN speed IS NULL OR NOT speed > 0 THEN 'not moving'
+    WHEN vessel_rnpa IS NULL THEN 'no key'
+    WHEN vessel_rnpa NOT IN (SELECT vessel_rnpa FROM registry) THEN 'not registered'
+    WHEN vessel_rnpa NOT IN (SELECT vessel_rnpa FROM eligible) THEN 'not eligible'
+    WHEN vessel_rnpa NOT IN (SELECT vessel_rnpa FROM landings) THEN 'no landings'
+    WHEN vessel_rnpa NOT IN (SELECT vessel_rnpa FROM vessels) THEN 'no group'
+    WHEN dayofyear(timezone('UTC', datetime)) > {TOTAL.season[1]} THEN 'out of season'
+    ELSE 'used' END AS outcome
+  FROM pings
+),
+classes AS (SELECT vessel_rnpa, COUNT(*) AS n FROM vessels GROUP BY vessel_rnpa)""") + """
+SELECT year, outcome, COUNT(*) AS n_reports, COUNT(DISTINCT vessel_rnpa) AS n_vessels, COALESCE(SUM(hours), 0) AS hours,
+       COALESCE(SUM(hours * n) FILTER (outcome = 'used'), 0) AS counted_hours
+FROM judged LEFT JOIN classes USING (vessel_rnpa) GROUP BY year, outcome"""
+FEED_VERSIONS_SQL = f"""
+WITH versions AS (SELECT make_date(y, 4, 19) AS version, make_date(y - 1, 4, 19) AS previous FROM range({_LO + 2}, {_HI + 2}) r(y)),
+sent AS (
+  SELECT CAST(timezone('UTC', datetime) AS DATE) AS date, vessel_rnpa, hours, timezone('UTC', received_at) AS received
+  FROM pings WHERE speed > 0 AND year BETWEEN {_LO} AND {_HI}
+)
+SELECT version, date, vessel_rnpa, COUNT(*) FILTER (received < previous) = 0 AS is_new, COUNT(*) FILTER (received >= previous) AS n_added,
+       SUM(hours) FILTER (received < previous) AS hours_before, SUM(hours) AS hours_after
+FROM versions JOIN sent ON received < version AND date < previous
+GROUP BY version, date, vessel_rnpa HAVING COUNT(*) FILTER (received >= previous) > 0"""
+
+
 def all_queries() -> dict[str, str]:
     """Query name -> reference SQL, for every query with an exact SQL statement."""
     return {
@@ -431,6 +483,10 @@ def all_queries() -> dict[str, str]:
         "clean_reports": CLEAN_REPORTS_SQL,
         "trip_effort": TRIP_EFFORT_SQL,
         "trip_loss_split": TRIP_LOSS_SPLIT_SQL,
+        "rebuilt_trips": REBUILT_TRIPS_SQL,
+        "landings_map": LANDINGS_MAP_SQL,
+        "study_coverage": STUDY_COVERAGE_SQL,
+        "feed_versions": FEED_VERSIONS_SQL,
         "effort_change_map": EFFORT_CHANGE_MAP_SQL,
         "fleet_return_curve": FLEET_RETURN_CURVE_SQL,
         "landings_per_effort_fleet": LANDINGS_PER_EFFORT_SQL,
