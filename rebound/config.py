@@ -76,8 +76,9 @@ class StudyConfig:
     # Relative tolerance under which a design column counts as a linear combination of
     # the columns before it.
     collinearity_tol: float = 1e-7
-    # Lag of the covariance estimate, or None for the fourth root of the number of days.
-    hac_lag: int | None = None
+    # Lag of the covariance estimate, None for the fourth root of the number of days, or "data" for one that is
+    # chosen from how long residuals stay alike.
+    hac_lag: int | str | None = None
     # Whether the covariance is scaled up for small samples.
     hac_small_sample: bool = True
     # Models whose covariance is computed: "chosen" for those of lowest AIC, or "all".

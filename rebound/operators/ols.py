@@ -90,6 +90,22 @@ def newey_west_meat(scores: np.ndarray, unit: np.ndarray, t: np.ndarray, n_times
     return meat
 
 
+def chosen_lag(scores: np.ndarray, t: np.ndarray, n_times: int) -> int:
+    """Lag that the data call for, by the rule of Newey and West (1994) for Bartlett weights.
+
+    Scores are added up over the units of a time and over all columns that aren't constant. The slower
+    their correlation fades with distance in time, the longer the lag.
+    """
+    total = np.bincount(t, scores.sum(1), n_times)
+    few = min(int(4 * (n_times / 100) ** (2 / 9)), n_times - 1)
+    together = np.array([total[j:] @ total[: n_times - j] for j in range(few + 1)])
+    level = together[0] + 2 * together[1:].sum()
+    if level == 0:
+        return 0
+    slope = 2 * np.arange(1, few + 1) @ together[1:]
+    return min(int(1.1447 * ((slope / level) ** 2 * n_times) ** (1 / 3)), n_times - 1)
+
+
 def lowest_aic(fits: list[dict]) -> list[int]:
     """Which fits have the lowest AIC, with those that rounding alone may tell apart."""
     aic = np.full(len(fits), np.inf)
@@ -108,7 +124,7 @@ def fit_series(
     unit: np.ndarray,
     time: np.ndarray,
     tol: float = 1e-7,
-    lag: int | None = None,
+    lag: int | str | None = None,
     small_sample: bool = True,
     covariance: bool = True,
 ) -> dict:
@@ -116,7 +132,8 @@ def fit_series(
 
     ``unit`` identifies the panel unit of each row (the arm) and ``time`` its time value (the
     event day). Returns the kept column indices, coefficients, residual and total sums of
-    squares, the number of time periods ``T``, the lag (``floor(T ** 0.25)`` if none is given) and the covariance ``f (X'X)^-1 M (X'X)^-1`` with
+    squares, the number of time periods ``T``, the lag (``floor(T ** 0.25)`` if none is given, that of ``chosen_lag`` for
+    ``"data"``) and the covariance ``f (X'X)^-1 M (X'X)^-1`` with
     ``f = (n - 1)/(n - p) * T/(T - 1)``, or 1 without ``small_sample``.
     """
     n = x.shape[0]
@@ -143,6 +160,8 @@ def fit_series(
     tss = float(((y - y.mean()) ** 2).sum())
     times, t_index = np.unique(time, return_inverse=True)
     n_times = len(times)
+    if lag == "data":
+        lag = chosen_lag((xk * resid[:, None])[:, np.ptp(xk, axis=0) > 0], t_index, n_times)
     lag = int(np.floor(n_times ** 0.25)) if lag is None else lag
     out.update(beta=beta.tolist(), rss=rss, tss=tss, n_times=n_times, lag=lag)
     if n_times > 1 and covariance:

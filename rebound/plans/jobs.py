@@ -36,6 +36,7 @@ from rebound.operators.controls import fitted_control
 from rebound.operators.influence import vessel_influence
 from rebound.operators.placebo import placebo_recovery
 from rebound.operators.pooling import port_change
+from rebound.operators.same_vessels import same_vessel_effect as weekly_effect
 from rebound.plans.feed_versions import publish_versions, version_changes
 from rebound.plans.merge import merge_backlog, read_vessel_days
 from rebound.plans.study import Study, run_study
@@ -485,6 +486,21 @@ def port_change_pooled(spark: SparkSession, root: str) -> DataFrame:
     return port_change(study.activity, study.vessels)
 
 
+def same_vessel_effect(spark: SparkSession, root: str) -> DataFrame:
+    """How much less the same vessels fished in each week of the shock year, per species group."""
+    study = _study(spark, root)
+    return weekly_effect(act.weekly_vessel_hours(study.activity), study.vessels)
+
+
+def hac_lag_choice_fleet(spark: SparkSession, root: str) -> DataFrame:
+    """Covariance lag that the residuals of each chosen model call for, beside the usual one, per species group and side.
+
+    Where it is longer, errors stay alike for longer than the usual bands allow for.
+    """
+    models = _study(spark, root).fits(GROUP, FLEET.with_(hac_lag="data", ties="fewest")).best
+    return models.select(*GROUP, "prepost", "knots", "n_times", F.floor(F.pow("n_times", F.lit(0.25))).cast("int").alias("usual_lag"), F.col("lag").alias("data_lag"))
+
+
 def vessel_influence_fleet(spark: SparkSession, root: str) -> DataFrame:
     """Lost effort and return day of each species group without each of its vessels in turn."""
     return vessel_influence(cut_lineage(_study(spark, root).joined))
@@ -600,13 +616,13 @@ def deficit_region_fleet(spark: SparkSession, root: str) -> DataFrame:
 def figure_series_total(spark: SparkSession, root: str) -> DataFrame:
     """Chart-ready observed and fitted effort with bands and markers, pooled."""
     fitted = _study(spark, root).fits((), TOTAL).fitted
-    return rec.figure_series(fitted, rec.recovery_from_fit(fitted, (), TOTAL), (), TOTAL)
+    return mdl.arm_order(rec.figure_series(fitted, rec.recovery_from_fit(fitted, (), TOTAL), (), TOTAL))
 
 
 def figure_series_fleet(spark: SparkSession, root: str) -> DataFrame:
     """Chart-ready observed and fitted effort with bands and markers per species group."""
     fitted = _study(spark, root).fits(GROUP, FLEET).fitted
-    return rec.figure_series(fitted, rec.recovery_from_fit(fitted, GROUP, FLEET), GROUP, FLEET)
+    return mdl.arm_order(rec.figure_series(fitted, rec.recovery_from_fit(fitted, GROUP, FLEET), GROUP, FLEET), GROUP)
 
 
 def recovery_study_run(spark: SparkSession, root: str) -> DataFrame:
@@ -616,6 +632,6 @@ def recovery_study_run(spark: SparkSession, root: str) -> DataFrame:
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "FLEET", "SERIES", "TOTAL", "GROUP", "STATE", "PORT", "VESSEL",
-    "Study", "run_study", "join_on_keys", "cut_lineage", "compute_vintages", "catalog_name", "conform", "dt", "effort_breaks", "fitted_control", "vessel_influence", "port_change", "publish_versions", "version_changes", "read_inputs", "read_table", "table_path", "chg", "feed", "trp", "placebo_recovery", "job_folder", "merge_backlog", "read_vessel_days", "stages", "act", "eff", "land", "mdl", "pnl", "rec", "rep", "ves",
+    "Study", "run_study", "join_on_keys", "cut_lineage", "compute_vintages", "catalog_name", "conform", "dt", "effort_breaks", "weekly_effect", "fitted_control", "vessel_influence", "port_change", "publish_versions", "version_changes", "read_inputs", "read_table", "table_path", "chg", "feed", "trp", "placebo_recovery", "job_folder", "merge_backlog", "read_vessel_days", "stages", "act", "eff", "land", "mdl", "pnl", "rec", "rep", "ves",
     "annotations",
 }]

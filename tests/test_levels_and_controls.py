@@ -16,9 +16,13 @@ from rebound.operators.breaks import effort_breaks, level_stretches
 from rebound.operators.controls import best_mix, fitted_control
 from rebound.operators.influence import vessel_influence
 from rebound.operators.panel import panel
-from rebound.operators.effort import daily_sums
+from rebound.operators.activity import daily_active_vessels_approx, vessel_day_hours_quantiles_approx
+from rebound.operators.effort import daily_sums, yearly_vessel_count_approx, yearly_vessel_counts
+from rebound.operators.models import arm_order
+from rebound.operators.ols import fit_series
 from rebound.operators.pooling import estimate_spread, port_change
-from rebound.operators.recovery import recovery_observed
+from rebound.operators.recovery import figure_series, recovery_observed
+from rebound.operators.same_vessels import same_vessel_effect
 from rebound.plans.study import Study
 from tests.conftest import assert_same_rows
 
@@ -109,6 +113,66 @@ def test_spread_without_differences_between_ports():
     assert (same.between, same.mean) == (0.0, 10.0)
 
 
+def test_effects_on_the_same_vessels_equal_a_dense_regression(spark):
+    rng = np.random.default_rng(4)
+    years = {"a": (2018, 2020), "b": (2019, 2020, 2022), "c": (2021,), "d": (2020,), "e": (2018, 2019), "f": (2018, 2020)}
+    hours = {(v, y, w): float(rng.integers(0, 50)) for v, own in years.items() for y in own for w in range(1, 31) if rng.random() > 0.2}
+    rows = [(*k, h) for k, h in hours.items()] + [("a", 2018, 40, 9.0), ("x", 2020, 1, 5.0)]
+    weekly = spark.createDataFrame(rows, "vessel_rnpa string, year int, week int, hours double")
+    vessels = spark.createDataFrame([(v, "tuna") for v in years] * 2 + [("x", "shark")], "vessel_rnpa string, species_group string")
+    found = {r.week: r for r in same_vessel_effect(weekly, vessels).collect()}
+    cells = [(v, y, w) for v, own in years.items() for y in own for w in range(1, 31)]
+    y = np.array([hours.get(c, 0.0) for c in cells])
+    columns = [[v == k for v, _, _ in cells] for k in years] + [[w == k for *_, w in cells] for k in range(2, 31)]
+    x = np.array(columns + [[w == k and t == 2020 for _, t, w in cells] for k in range(1, 31)], float).T
+    inverse = np.linalg.inv(x.T @ x)
+    beta = inverse @ x.T @ y
+    scores = np.array([x[[v == k for v, _, _ in cells]].T @ (y - x @ beta)[[v == k for v, _, _ in cells]] for k in years])
+    se = np.sqrt(np.diag(6 / 5 * inverse @ scores.T @ scores @ inverse))
+    assert sorted(found) == list(range(1, 31)) and {r.n_vessels for r in found.values()} == {6}
+    assert [(found[w].effect, found[w].se) for w in range(1, 31)] == [pytest.approx(p) for p in zip(beta[-30:], se[-30:])]
+
+
+def test_lag_follows_how_long_errors_stay_alike():
+    rng = np.random.default_rng(8)
+    for keep in (0.0, 0.9):
+        t = np.arange(400)
+        errors = np.zeros(400)
+        for i in t[1:]:
+            errors[i] = keep * errors[i - 1] + rng.normal()
+        x = np.column_stack([np.ones(400), np.cos(t / 60)])
+        found = fit_series(x, errors, np.zeros(400), t, lag="data")
+        rest = errors - x @ np.array(found["beta"])
+        score = x[:, 1] * rest  # the plain formulas of the rule
+        near = [sum(score[i] * score[i - j] for i in range(j, 400)) for j in range(int(4 * 4 ** (2 / 9)) + 1)]
+        ratio = 2 * sum(j * s for j, s in enumerate(near)) / (near[0] + 2 * sum(near[1:]))
+        assert found["lag"] == math.floor(1.1447 * (ratio**2) ** (1 / 3) * 400 ** (1 / 3))
+        assert found["lag"] > 8 if keep else found["lag"] < 8
+
+
+def test_chart_rows_have_labels_bands_and_markers(spark):
+    kinds = "event int, yday int, lockdown string, prepost string, grp string, knots int, kwh double, kwh_sd double, fit double, lwr_hac double, upr_hac double"
+    rows = [(3, 86, "Difference", "post", "Diff", 4, -5.0, None, -4.0, -6.0, -2.0), (3, 86, "No", "post", "TC", 4, 10.0, 2.0, 9.0, 8.0, 10.0), (-2, 81, "Yes", "pre", "TC", 3, 7.0, None, 7.5, 7.0, 8.0)]
+    metrics = spark.createDataFrame([(120,)], "return_date int")
+    found = arm_order(figure_series(spark.createDataFrame(rows, kinds), metrics)).collect()
+    assert [(r.series, r.facet, r.kwh_low, r.kwh_high, r.shock_day, r.return_date) for r in found] == [
+        ("Yes pre", "TC", None, None, 82, 120), ("No post", "TC", 8.0, 12.0, 82, 120), ("Difference post", "Diff", None, None, 82, 120)
+    ]
+
+
+def test_approximate_counts_stay_near_exact_ones(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    study = Study.from_folder(spark, root)
+    exact = {r.date: r.n for r in study.activity.groupBy("date").agg(F.count_distinct("vessel_rnpa").alias("n")).collect()}
+    assert all(abs(r.n_vessels_approx - exact[r.date]) <= max(1, 0.05 * exact[r.date]) for r in daily_active_vessels_approx(study.activity).collect())
+    years = {r.year: r.n_vessels for r in yearly_vessel_counts(study.joined).collect()}
+    assert all(abs(r.n_vessels_approx - years[r.year]) <= max(1, 0.05 * years[r.year]) for r in yearly_vessel_count_approx(study.joined).collect())
+    hours = study.activity.where("hours IS NOT NULL").toPandas().groupby("year")["hours"]
+    for r in vessel_day_hours_quantiles_approx(study.activity).collect():
+        own = np.sort(hours.get_group(r.year))
+        assert r.n == len(own) and all(abs(np.searchsorted(own, v) - q * len(own)) <= 2 + (own == v).sum() for q, v in ((0.5, r.q50), (0.9, r.q90), (0.99, r.q99)))
+
+
 def test_influence_equals_a_study_without_the_vessel(spark, data_dir):
     study = Study.from_folder(spark, os.path.join(data_dir, "sf0.001"))
     joined, group = study.joined, ("species_group",)
