@@ -34,6 +34,7 @@ from rebound.operators import vessels as ves
 from rebound.operators.breaks import effort_breaks
 from rebound.operators.controls import fitted_control
 from rebound.operators.influence import vessel_influence
+from rebound.operators.patterns import return_patterns as vessel_patterns
 from rebound.operators.placebo import placebo_recovery
 from rebound.operators.pooling import port_change
 from rebound.operators.same_vessels import same_vessel_effect as weekly_effect
@@ -486,6 +487,12 @@ def port_change_pooled(spark: SparkSession, root: str) -> DataFrame:
     return port_change(study.activity, study.vessels)
 
 
+def return_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Vessels grouped by the course of their activity after the shock: stayed out, came back slowly or never stopped."""
+    study = _study(spark, root)
+    return vessel_patterns(study.activity, study.vessels)
+
+
 def same_vessel_effect(spark: SparkSession, root: str) -> DataFrame:
     """How much less the same vessels fished in each week of the shock year, per species group."""
     study = _study(spark, root)
@@ -632,6 +639,6 @@ def recovery_study_run(spark: SparkSession, root: str) -> DataFrame:
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "FLEET", "SERIES", "TOTAL", "GROUP", "STATE", "PORT", "VESSEL",
-    "Study", "run_study", "join_on_keys", "cut_lineage", "compute_vintages", "catalog_name", "conform", "dt", "effort_breaks", "weekly_effect", "fitted_control", "vessel_influence", "port_change", "publish_versions", "version_changes", "read_inputs", "read_table", "table_path", "chg", "feed", "trp", "placebo_recovery", "job_folder", "merge_backlog", "read_vessel_days", "stages", "act", "eff", "land", "mdl", "pnl", "rec", "rep", "ves",
+    "Study", "run_study", "join_on_keys", "cut_lineage", "compute_vintages", "catalog_name", "conform", "dt", "effort_breaks", "weekly_effect", "fitted_control", "vessel_influence", "port_change", "vessel_patterns", "publish_versions", "version_changes", "read_inputs", "read_table", "table_path", "chg", "feed", "trp", "placebo_recovery", "job_folder", "merge_backlog", "read_vessel_days", "stages", "act", "eff", "land", "mdl", "pnl", "rec", "rep", "ves",
     "annotations",
 }]
