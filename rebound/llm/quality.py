@@ -11,6 +11,7 @@ first: lines of bad documents that it takes for ordinary count as content when t
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rebound.llm.text import as_bytes, byte_values, mixed, slices, span_hashes, window_hashes, word_spans
+from rebound.llm.text import as_bytes, byte_span_hashes, counts_within, mixed, slices, window_hashes, word_spans
 
 #: Characters that count as symbols.
 SYMBOLS = "#*$%&|<>"
@@ -33,7 +34,7 @@ FEATURES = (
     "short line", "long line", "long words", "words ending in a letter",
 )
 
-_SYMBOL, _CAPITAL, _DIGIT, _MARK, _LETTER = np.zeros((5, 256), bool)
+_SYMBOL, _CAPITAL, _DIGIT, _MARK, _LETTER, _HEAD = np.zeros((6, 256), bool)
 _SYMBOL[[ord(c) for c in SYMBOLS]] = True
 _CAPITAL[ord("A") : ord("Z") + 1] = True
 _DIGIT[ord("0") : ord("9") + 1] = True
@@ -41,6 +42,7 @@ _MARK[[ord(c) for c in "!?:;=_/\\{}[]()@^~+"]] = True
 _LETTER[ord("a") : ord("z") + 1] = True
 _LETTER[ord("A") : ord("Z") + 1] = True
 _LETTER[0x80:] = True
+_HEAD[:0x80] = _HEAD[0xC0:] = True  # first byte of a code point
 
 
 @dataclass
@@ -64,26 +66,27 @@ def _totals(flags: np.ndarray) -> np.ndarray:
     return out
 
 
+def _repeated_words(hashes: np.ndarray, first_word: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Which words are within windows that the same document holds twice or more."""
+    windows, at = window_hashes(hashes, first_word, WINDOW)
+    windows ^= np.repeat(own, np.diff(np.searchsorted(at, first_word)))
+    ranked = np.sort(windows)
+    twice = np.unique(ranked[1:][ranked[1:] == ranked[:-1]])
+    covers = np.zeros(len(hashes) + WINDOW + 1, np.int8)
+    if len(twice):
+        at = at[twice[np.minimum(np.searchsorted(twice, windows), len(twice) - 1)] == windows]
+        covers[at] += 1
+        covers[at + WINDOW] -= 1
+    return np.cumsum(covers, dtype=np.int8)[: len(hashes)] > 0
+
+
 def read_lines(texts: pa.Array) -> Lines:
     data, offsets = as_bytes(texts)
     start, end, first_word = word_spans(data, offsets)
     n_docs, n_words = len(texts), len(start)
-    doc_of_word = np.repeat(np.arange(n_docs), np.diff(first_word))
     own = mixed(np.arange(1, n_docs + 1, dtype=np.uint64))  # keeps equal lines of two documents apart
-    values = byte_values(data)
-
-    letters = _totals((data & 0xC0) != 0x80)
-    symbols = _totals(_SYMBOL[data])
-    chars = _totals(letters[end] - letters[start])
-
-    # Words within windows that the same document holds twice or more.
-    windows, at = window_hashes(span_hashes(values, start, end), first_word, WINDOW)
-    _, which, times = np.unique(windows ^ own[doc_of_word[at]], return_inverse=True, return_counts=True)
-    at = at[times[which] > 1]
-    covers = np.zeros(n_words + WINDOW + 1, np.int64)
-    np.add.at(covers, at, 1)
-    np.add.at(covers, at + WINDOW, -1)
-    repeated = _totals(np.cumsum(covers)[:n_words] > 0)
+    chars = _totals(counts_within(_HEAD, data, start, end))
+    repeated = _totals(_repeated_words(byte_span_hashes(data, start, end), first_word, own))
 
     # Lines end at \n or with the text; those without a word are left out.
     line_start = np.union1d(np.flatnonzero(data == 0x0A) + 1, offsets[:-1])
@@ -95,26 +98,22 @@ def read_lines(texts: pa.Array) -> Lines:
     w0, w1 = np.searchsorted(start, line_start), np.searchsorted(start, line_end)
     full = w1 > w0
     line_start, line_end, w0, w1 = line_start[full], line_end[full], w0[full], w1[full]
-    doc_of_line = doc_of_word[w0] if len(w0) else np.zeros(0, np.int64)
-    first = np.searchsorted(doc_of_line, np.arange(n_docs + 1))
+    first = np.searchsorted(w0, first_word)
     again = np.ones(len(w0), bool)
-    again[np.unique(span_hashes(values, line_start, line_end) ^ own[doc_of_line], return_index=True)[1]] = False
+    again[np.unique(byte_span_hashes(data, line_start, line_end) ^ np.repeat(own, np.diff(first)), return_index=True)[1]] = False
 
     words = w1 - w0
     n_chars = np.maximum(chars[w1] - chars[w0], 1)
 
-    def share(flags: np.ndarray) -> np.ndarray:
-        before = _totals(flags)
-        return (before[line_end] - before[line_start]) / n_chars
-
+    held = lambda kind: counts_within(kind, data, line_start, line_end)
     ends = _totals(_LETTER[data[end - 1]]) if n_words else np.zeros(1, np.int64)
     features = np.stack(
         [
             np.ones(len(words)),
-            np.minimum((symbols[line_end] - symbols[line_start]) / words, 2),
-            share(_CAPITAL[data]),
-            share(_DIGIT[data]),
-            np.minimum(4 * share(_MARK[data]), 1),
+            np.minimum(held(_SYMBOL) / words, 2),
+            held(_CAPITAL) / n_chars,
+            held(_DIGIT) / n_chars,
+            np.minimum(4 * (held(_MARK) / n_chars), 1),
             (repeated[w1] - repeated[w0]) / words,
             again,
             words < 4,
@@ -126,7 +125,7 @@ def read_lines(texts: pa.Array) -> Lines:
     ).astype(np.float32)
     per_doc = lambda before: np.diff(before[first_word])
     return Lines(
-        np.diff(first_word), per_doc(chars), np.diff(symbols[offsets]), np.diff(_totals(again)[first]),
+        np.diff(first_word), per_doc(chars), counts_within(_SYMBOL, data, offsets[:-1], offsets[1:]), np.diff(_totals(again)[first]),
         per_doc(repeated), first, words, features,
     )
 
@@ -142,31 +141,26 @@ class LineField:
     move: tuple[tuple[float, float], tuple[float, float]]
 
     def decode(self, features: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """True for each boilerplate line: Viterbi over all documents of a slice side by side."""
-        score = features @ np.array(self.weights)
-        lengths = np.diff(first)
-        order = np.argsort(-lengths, kind="stable")  # documents that still have lines come first
-        begin, lengths = first[:-1][order], lengths[order]
-        best = np.zeros((len(order), 2))
-        came = np.zeros((len(score), 2), np.int8)
+        """True for each boilerplate line, by Viterbi decoding of each document.
+
+        With two labels, all that counts of the way to a line is the lead of boilerplate over content there.
+        """
         (cc, cb), (bc, bb) = self.move
-        active = [int(n) for n in np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)), "left")]
-        for t, n in enumerate(active):
-            at = begin[:n] + t
-            if t:
-                content, boiler = best[:n, 0].copy(), best[:n, 1].copy()
-                came[at, 0] = boiler + bc > content + cc
-                came[at, 1] = boiler + bb > content + cb
-                best[:n, 0] = np.maximum(content + cc, boiler + bc)
-                best[:n, 1] = np.maximum(content + cb, boiler + bb)
-            best[:n, 1] += score[at]
-        label = (best[:, 1] > best[:, 0]).astype(np.int8)
+        score = (features @ np.array(self.weights)).tolist()
         out = np.zeros(len(score), bool)
-        for t in range(len(active) - 1, -1, -1):
-            n = active[t]
-            at = begin[:n] + t
-            out[at] = label[:n]
-            label[:n] = came[at, label[:n]]
+        for a, z in itertools.pairwise(first.tolist()):
+            if a == z:
+                continue
+            leads = [score[a]]
+            for s in score[a + 1 : z]:
+                to_content, to_boiler = leads[-1] + bc, leads[-1] + bb
+                leads.append(s + (to_boiler if to_boiler > cb else cb) - (to_content if to_content > cc else cc))
+            label = leads.pop() > 0
+            labels = [label]
+            for lead in reversed(leads):
+                label = lead + bb > cb if label else lead + bc > cc
+                labels.append(label)
+            out[a:z] = labels[::-1]
         return out
 
 

@@ -60,6 +60,42 @@ def span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nd
     return mixed((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
 
 
+def byte_span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """:func:`span_hashes` over the values of bytes, for spans in ascending order that hold a byte or more.
+
+    Works through the bytes part by part, so that a very long text needs no 64-bit number for each of its bytes.
+    """
+    up, down = powers(min(len(data), SLICE_BYTES) + 1)
+    sums, back = np.zeros((2, len(start)), np.uint64)
+    before = np.uint64(0)
+    for a in range(0, len(data), SLICE_BYTES):
+        values = byte_values(data[a : a + SLICE_BYTES])
+        total = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * up[: len(values)], out=total[1:])
+        total = total * np.uint64(pow(int(_BASE), a, 1 << 64)) + before
+        before = total[-1]
+        i, j = np.searchsorted(start, [a, a + len(values)])
+        sums[i:j] -= total[start[i:j] - a]
+        back[i:j] = down[start[i:j] - a] * np.uint64(pow(int(_INVERSE), a, 1 << 64))
+        i, j = np.searchsorted(end, [a, a + len(values)], "right")
+        sums[i:j] += total[end[i:j] - a]
+    return mixed(sums * back + (end - start).astype(np.uint64))
+
+
+def counts_within(kind: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """How many bytes of each span are of a kind, given for each byte value. Spans are in ascending order."""
+    out = np.zeros(len(start), np.int64)
+    before = 0
+    for a in range(0, len(data), SLICE_BYTES):
+        total = np.cumsum(kind[data[a : a + SLICE_BYTES]], dtype=np.int32)
+        i, j = np.searchsorted(start, [a, a + len(total)], "right")
+        out[i:j] -= total[start[i:j] - a - 1].astype(np.int64) + before
+        i, j = np.searchsorted(end, [a, a + len(total)], "right")
+        out[i:j] += total[end[i:j] - a - 1].astype(np.int64) + before
+        before += int(total[-1])
+    return out
+
+
 def slices(texts: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges of at most ``size`` bytes of text, or of a single longer text."""
     n = len(texts)

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import itertools
 import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from rebound.llm.quality import NO_FIELD, LineField, good_documents, judge_documents, learn_field
+from rebound.llm.quality import NO_FIELD, LineField, good_documents, judge_documents, learn_field, read_lines
+from rebound.llm.text import SLICE_BYTES, byte_span_hashes, byte_values, span_hashes, word_spans
 from tests.llm.conftest import odd_rows, prose
 
 
@@ -29,6 +32,24 @@ def test_counts_of_whole_texts(spark, odd):
     assert {r.doc_id: tuple(r)[1:6] for r in found} == {i: plain_counts(t) for i, t in enumerate(texts)}
 
 
+def test_counts_of_a_text_in_several_parts():
+    rng = np.random.default_rng(4)
+    words = np.array(["é", "ab", "#1", "Zeta|", "x" * 30, "naïve", "$"])[rng.integers(0, 7, 400_000)].tolist()
+    text = "".join(w + ("\n" if i % 9 == 0 else " ") for i, w in enumerate(words))
+    data = np.frombuffer(text.encode(), np.uint8)
+    assert len(data) > 2 * SLICE_BYTES
+    start, end, _ = word_spans(data, np.array([0, len(data)]))
+    assert (byte_span_hashes(data, start, end) == span_hashes(byte_values(data), start, end)).all()
+    found = read_lines(pa.array(["one | two", text, None, text[:50]]))
+    times = Counter(zip(*(words[k:] for k in range(5))))
+    repeated = {i + k for i, w in enumerate(zip(*(words[k:] for k in range(5)))) if times[w] > 1 for k in range(5)}
+    lines = [x for x in text.split("\n") if x.strip()]
+    counts = found.n_words, found.word_chars, found.n_symbols, found.n_dup_lines, found.n_repeat_words
+    symbols = sum(text.count(c) for c in "#*$%&|<>")
+    assert tuple(c[1] for c in counts) == (400_000, sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated))
+    assert [tuple(c[i] for c in counts) for i in (0, 2, 3)] == [plain_counts(t) for t in ("one | two", None, text[:50])]
+
+
 def test_base_rules(spark):
     ten = " ".join(map(str, range(10)))
     rows = [(0, ten), (1, ten[:-2]), (2, ten + " " + ten), (3, None)]
