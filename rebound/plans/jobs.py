@@ -37,6 +37,7 @@ from rebound.operators.influence import vessel_influence
 from rebound.operators.patterns import return_patterns as vessel_patterns
 from rebound.operators.placebo import placebo_recovery
 from rebound.operators.pooling import port_change
+from rebound.operators.resampling import recovery_spread
 from rebound.operators.same_vessels import same_vessel_effect as weekly_effect
 from rebound.plans.feed_versions import publish_versions, version_changes
 from rebound.plans.merge import merge_backlog, read_vessel_days
@@ -537,6 +538,17 @@ def loss_uncertainty_fleet(spark: SparkSession, root: str) -> DataFrame:
     return tables[0].unionByName(tables[1]).select("species_group", "lag_choice", *tables[0].columns[1:-1])
 
 
+def recovery_spread_fleet(spark: SparkSession, root: str) -> DataFrame:
+    """Return day and lost effort per species group with the ranges that 95 % of resampled series fall in, beside the
+    earliest and latest return that the bands of the fitted curve allow."""
+    config = FLEET.with_(ties="fewest", band_width=1.96)
+    study = mdl.fit_panel(_study(spark, root).panel(GROUP, FLEET), GROUP, config)
+    bands = rec.loss_uncertainty(study, config).select(
+        *GROUP, F.col("return_earliest").alias("band_earliest"), F.col("return_latest").alias("band_latest")
+    )
+    return join_on_keys(recovery_spread(study, config), bands, GROUP, "left")
+
+
 # -- trips, yields and places -------------------------------------------------------------
 
 
